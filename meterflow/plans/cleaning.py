@@ -28,6 +28,16 @@ def load_cleaning_params(spark: SparkSession, path: str) -> CleaningParams:
     return CleaningParams.from_frame(spark.read.parquet(path))
 
 
+def saved_cleaning_params(spark: SparkSession, run: ReadingsRun):
+    """Medians and caps saved by the cleaning job, fitted and saved when absent."""
+    path = run.out("cleaning_params")
+    try:
+        return load_cleaning_params(spark, path)
+    except Exception:
+        save_cleaning_params(run, run.params)
+        return load_cleaning_params(spark, path)
+
+
 def _report(run: ReadingsRun) -> DataFrame:
     all_null = [c for c, m in run.params.medians.items() if m is None]
     return quality.quality_report(run.parsed, run.cols.filled, all_null)
