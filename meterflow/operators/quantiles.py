@@ -39,6 +39,7 @@ SKETCH_ACCURACY = 10_000
 MAX_ROUNDS = 8
 
 _GRID = [i / GRID_POINTS for i in range(GRID_POINTS + 1)]
+_RESERVED = {"v", "tid", "k", "n", "lo", "hi", "lo2", "hi2", "below", "below2", "size", "size2", "stuck", "bid", "value"}
 
 
 def _in_bracket(v="v", lo="lo", hi="hi"):
@@ -60,6 +61,9 @@ def select_ranks(
     Returns ``keys``, ``tid``, ``value``.
     """
     keys = list(keys)
+    clash = set(keys) & _RESERVED
+    if clash:
+        raise ValueError(f"key columns {sorted(clash)} collide with internal column names")
     added_key = not keys
     if added_key:
         rows = rows.withColumn("_grp", F.lit(0))
@@ -92,7 +96,7 @@ def select_ranks(
             bounds = broadcast_if_small(active.select(*keys, "tid", "lo", "hi"))
             cand = rows.join(bounds, keys).where(_in_bracket())
             sketch = cand.groupBy(*keys, "tid").agg(
-                F.percentile_approx("v", _GRID, SKETCH_ACCURACY).alias("g")
+                F.percentile_approx("v", _GRID, SKETCH_ACCURACY).alias("_sketch")
             )
             pos = F.floor((F.col("k") - F.col("below")) * GRID_POINTS / F.col("size"))
             proposal = cut_lineage(
@@ -104,8 +108,8 @@ def select_ranks(
                     "hi",
                     "below",
                     "size",
-                    F.element_at("g", (F.greatest(pos - 1, F.lit(0)) + 1).cast("int")).alias("lo2"),
-                    F.element_at("g", (F.least(pos + 2, F.lit(GRID_POINTS)) + 1).cast("int")).alias("hi2"),
+                    F.element_at("_sketch", (F.greatest(pos - 1, F.lit(0)) + 1).cast("int")).alias("lo2"),
+                    F.element_at("_sketch", (F.least(pos + 2, F.lit(GRID_POINTS)) + 1).cast("int")).alias("hi2"),
                 )
             )
             new_bounds = broadcast_if_small(proposal.select(*keys, "tid", "lo2", "hi2"))
@@ -142,13 +146,13 @@ def select_ranks(
     final = cut_lineage(final)
     brackets = broadcast_if_small(final.select(*keys, "bid", "lo", "hi", "below").distinct())
     cand = rows.join(brackets, keys).where(_in_bracket())
-    value_counts = cand.groupBy(*keys, "bid", "below", "v").agg(F.count("*").alias("c"))
+    value_counts = cand.groupBy(*keys, "bid", "below", "v").agg(F.count("*").alias("_cnt"))
     w = Window.partitionBy(*keys, "bid").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = value_counts.withColumn("cum", F.sum("c").over(w) + F.col("below"))
+    ranked = value_counts.withColumn("_cum", F.sum("_cnt").over(w) + F.col("below"))
     wanted = broadcast_if_small(final.select(*keys, "bid", "tid", "k"))
     result = (
         ranked.join(wanted, keys + ["bid"])
-        .where((F.col("cum") - F.col("c") <= F.col("k")) & (F.col("k") < F.col("cum")))
+        .where((F.col("_cum") - F.col("_cnt") <= F.col("k")) & (F.col("k") < F.col("_cum")))
         .select(*keys, "tid", F.col("v").alias("value"))
     )
     if added_key:
