@@ -23,13 +23,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.functions.numeric import nan_to_null
 from meterflow.functions.time import hour_of_day, parse_timestamp, work_shift
-from meterflow.operators.quantiles import RESOLVE_MAX_ROWS, exact_quantiles
+from meterflow.operators.quantiles import RESOLVE_MAX_ROWS, exact_quantile_values, exact_quantiles
 from meterflow.schema import KEY_COLUMNS
 
 CAP_QUANTILE = 0.99
@@ -173,16 +174,31 @@ def fit_cleaning(
 ) -> CleaningParams:
     """Exact medians over the kept rows, then exact caps over the filled rows.
 
-    Only the aggregated statistics (two numbers per column) reach the driver.
+    Three passes: one aggregate counts rows and non-null cells, one resolves
+    the medians, one resolves the caps (after filling, a column has a value
+    in every row unless it had none at all, so its count is known).  Only the
+    aggregated statistics (a few numbers per column) reach the driver.
     """
     cols = list(filled_columns)
-    n_rows = kept.count()
-    med_rows = {r.column_name: r for r in fit_medians(kept, cols, resolve_max_rows=resolve_max_rows).collect()}
-    medians = {c: (med_rows[c].median if c in med_rows else None) for c in cols}
-    nulls = {c: n_rows - (med_rows[c].n if c in med_rows else 0) for c in cols}
-    filled = kept.select(*[fill_expr(c, medians[c]).alias(c) for c in cols])
-    cap_rows = {r.column_name: r.cap for r in fit_caps(filled, cols, resolve_max_rows=resolve_max_rows).collect()}
-    caps = {c: cap_rows.get(c) for c in cols}
+    # The fit reads the same narrow projection several times; keep it (spilling
+    # to disk as needed) so parsing and filtering run once.  Lost blocks are
+    # recomputed from lineage.
+    numeric = kept.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        row = numeric.agg(
+            F.count("*").alias("_rows"), *[F.count(c).alias(f"_n{i}") for i, c in enumerate(cols)]
+        ).first()
+        n_rows = int(row["_rows"])
+        counts = {c: int(row[f"_n{i}"]) for i, c in enumerate(cols)}
+        med = exact_quantile_values(numeric, cols, [0.5], counts=counts)
+        medians = {c: med[c][1][0] for c in cols}
+        nulls = {c: n_rows - counts[c] for c in cols}
+        filled = numeric.select(*[fill_expr(c, medians[c]).alias(c) for c in cols])
+        filled_counts = {c: (n_rows if medians[c] is not None else 0) for c in cols}
+        cap = exact_quantile_values(filled, cols, [CAP_QUANTILE], counts=filled_counts)
+        caps = {c: cap[c][1][0] for c in cols}
+    finally:
+        numeric.unpersist()
     return CleaningParams(rows=n_rows, medians=medians, nulls=nulls, caps=caps)
 
 

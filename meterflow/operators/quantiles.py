@@ -23,6 +23,7 @@ only after their row count has been checked.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -81,12 +82,12 @@ def select_ranks(
         F.col("n").cast("long").alias("size"),
         F.lit(False).alias("stuck"),
     )
-    state = cut_lineage(state)
     big = state.where(F.col("size") > resolve_max_rows)
     small = state.where(F.col("size") <= resolve_max_rows)
 
     if big.count() > 0:
         big = cut_lineage(big)
+        small = cut_lineage(small)
         for _ in range(max_rounds):
             active_cond = (~F.col("stuck")) & (F.col("size") > resolve_max_rows)
             active = big.where(active_cond)
@@ -143,7 +144,6 @@ def select_ranks(
     final = small.unionByName(big).withColumn(
         "bid", F.when(F.col("lo").isNull() & F.col("hi").isNull(), F.lit(-1)).otherwise(F.col("tid"))
     )
-    final = cut_lineage(final)
     brackets = broadcast_if_small(final.select(*keys, "bid", "lo", "hi", "below").distinct())
     cand = rows.join(brackets, keys).where(_in_bracket())
     value_counts = cand.groupBy(*keys, "bid", "below", "v").agg(F.count("*").alias("_cnt"))
@@ -172,6 +172,184 @@ def to_long(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Da
     )
 
 
+def non_null_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``by..., column_name, n``: non-null values per column (one wide aggregate)."""
+    by = list(by)
+    wide = df.groupBy(*by).agg(*[F.count(c).alias(f"_n{i}") for i, c in enumerate(columns)])
+    cells = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("n")) for i, c in enumerate(columns)])
+    )
+    return wide.select(*by, cells.alias("c")).select(*by, "c.column_name", "c.n").where(F.col("n") > 0)
+
+
+def _rank_targets(n: int, probs: Sequence[float]) -> list[tuple[int, int]]:
+    out = []
+    for j, p in enumerate(probs):
+        k0 = math.floor(float(p) * (n - 1))
+        out.append((2 * j, k0))
+        out.append((2 * j + 1, min(k0 + 1, n - 1)))
+    return out
+
+
+def _interpolate(p: float, n: int, v0: float, v1: float) -> float:
+    h = float(p) * (n - 1)
+    frac = h - math.floor(h)
+    if frac == 0:
+        return v0
+    if p == 0.5:
+        return (v0 + v1) / 2
+    return v0 + frac * (v1 - v0)
+
+
+# Whole-column selection: values sampled per target and round (bounded), and
+# the width of the rank margin around a target in standard deviations.
+SAMPLE_SIZE = 20_000
+MARGIN_SIGMAS = 5.0
+
+
+def _in_range(c, lo, hi, lo_open: bool = False, hi_open: bool = False):
+    col = F.col(c)
+    cond = col.isNotNull()
+    if lo is not None:
+        cond = cond & ((col > F.lit(lo)) if lo_open else (col >= F.lit(lo)))
+    if hi is not None:
+        cond = cond & ((col < F.lit(hi)) if hi_open else (col <= F.lit(hi)))
+    return cond
+
+
+def _sample_bracket(sample: list[float], rel: float, widen: float) -> tuple[float | None, float | None]:
+    """Values around relative rank ``rel`` of a sorted sample, with a safety margin."""
+    m = len(sample)
+    sigma = math.sqrt(max(rel * (1 - rel), 0.0) / m) + 1.0 / m
+    lo_q, hi_q = rel - MARGIN_SIGMAS * widen * sigma, rel + MARGIN_SIGMAS * widen * sigma
+    lo = sample[max(math.floor(lo_q * m), 0)] if lo_q > 0 else None
+    hi = sample[min(math.ceil(hi_q * m), m - 1)] if hi_q < 1 else None
+    return lo, hi
+
+
+def select_column_ranks(
+    df: DataFrame,
+    targets: dict[str, list[tuple[int, int]]],
+    counts: dict[str, int],
+    sample_size: int = SAMPLE_SIZE,
+    max_rounds: int = MAX_ROUNDS * 3,
+    seed: int = 17,
+) -> dict[tuple[str, int], float]:
+    """k-th smallest non-null value of whole columns: ``{(column, tid): value}``.
+
+    ``targets`` maps a column to ``(tid, k)`` pairs.  Each target keeps an
+    open or closed bracket of values known to hold its rank, with the exact
+    number of values below it.  A round is two plain aggregates over the
+    columns side by side (no row is exploded): a Bernoulli sample of about
+    ``sample_size`` values inside each bracket (``collect_list``, so the
+    driver receives a bounded sample), then exact counts of values below and
+    at two candidate bounds the sample suggests.  If the rank falls on a
+    bound, that bound is the answer (this settles heavily tied values);
+    otherwise the open interval between the bounds becomes the new bracket,
+    which always excludes the bounds themselves.  Once a bracket holds at
+    most ``sample_size`` values, the sample is the whole bracket and the rank
+    is read from it.
+    """
+    state = {
+        (c, tid): {
+            "k": k, "lo": None, "lo_open": False, "hi": None, "hi_open": False,
+            "below": 0, "size": counts[c], "widen": 1.0, "value": None,
+        }
+        for c, pairs in targets.items()
+        for tid, k in pairs
+    }
+    for round_no in range(max_rounds):
+        active = [key for key, st in state.items() if st["value"] is None]
+        if not active:
+            break
+        aggs = []
+        for i, (c, t) in enumerate(active):
+            st = state[(c, t)]
+            frac = min(1.0, sample_size / st["size"])
+            keep = _in_range(c, st["lo"], st["hi"], st["lo_open"], st["hi_open"])
+            if frac < 1.0:
+                keep = keep & (F.col("_draw") < F.lit(frac))
+            aggs.append(F.collect_list(F.when(keep, F.col(c).cast("double"))).alias(f"_s{i}"))
+        draws = df.select(*targets.keys(), F.rand(seed + round_no).alias("_draw"))
+        sampled = draws.agg(*aggs).first()
+        proposals = {}
+        for i, key in enumerate(active):
+            st = state[key]
+            values = sorted(sampled[f"_s{i}"])
+            if st["size"] <= sample_size:
+                st["value"] = values[st["k"] - st["below"]]
+                continue
+            rel = (st["k"] - st["below"] + 0.5) / st["size"]
+            proposals[key] = _sample_bracket(values, rel, st["widen"])
+        if not proposals:
+            continue
+        count_aggs = []
+        keys = list(proposals)
+        for i, (c, t) in enumerate(keys):
+            lo2, hi2 = proposals[(c, t)]
+            col = F.col(c)
+            for name, bound, strict in (("lt_lo", lo2, True), ("le_lo", lo2, False), ("lt_hi", hi2, True), ("le_hi", hi2, False)):
+                if bound is None:
+                    count_aggs.append(F.lit(None).cast("long").alias(f"_{name}{i}"))
+                else:
+                    cond = (col < F.lit(bound)) if strict else (col <= F.lit(bound))
+                    count_aggs.append(F.count_if(cond).alias(f"_{name}{i}"))
+        measured = df.agg(*count_aggs).first()
+        for i, key in enumerate(keys):
+            st = state[key]
+            lo2, hi2 = proposals[key]
+            k = st["k"]
+            lt_lo, le_lo = measured[f"_lt_lo{i}"], measured[f"_le_lo{i}"]
+            lt_hi, le_hi = measured[f"_lt_hi{i}"], measured[f"_le_hi{i}"]
+            if lo2 is not None and lt_lo <= k < le_lo:
+                st["value"] = lo2
+                continue
+            if hi2 is not None and lt_hi <= k < le_hi:
+                st["value"] = hi2
+                continue
+            new_below = le_lo if lo2 is not None else st["below"]
+            new_top = lt_hi if hi2 is not None else st["below"] + st["size"]
+            if new_below <= k < new_top:
+                if lo2 is not None:
+                    st.update(lo=lo2, lo_open=True)
+                if hi2 is not None:
+                    st.update(hi=hi2, hi_open=True)
+                st.update(below=new_below, size=new_top - new_below, widen=1.0)
+            else:
+                st["widen"] *= 3.0
+    missing = [key for key, st in state.items() if st["value"] is None]
+    if missing:
+        raise RuntimeError(f"rank selection did not converge for {missing}")
+    return {key: st["value"] for key, st in state.items()}
+
+
+def exact_quantile_values(
+    df: DataFrame,
+    columns: Sequence[str],
+    probs: Sequence[float],
+    counts: dict[str, int] | None = None,
+    sample_size: int = SAMPLE_SIZE,
+) -> dict[str, tuple[int, list[float | None]]]:
+    """Whole-table exact quantiles as ``{column: (n, [value per prob])}``.
+
+    Only aggregated statistics reach the driver.  ``counts`` (non-null values
+    per column) may be passed when already known, saving a pass.
+    """
+    cols = list(columns)
+    if counts is None:
+        row = df.agg(*[F.count(c).alias(f"_n{i}") for i, c in enumerate(cols)]).first()
+        counts = {c: int(row[f"_n{i}"]) for i, c in enumerate(cols)}
+    targets = {c: _rank_targets(counts[c], probs) for c in cols if counts.get(c, 0) > 0}
+    result: dict[str, tuple[int, list[float | None]]] = {c: (counts.get(c, 0), [None] * len(probs)) for c in cols}
+    if not targets:
+        return result
+    found = select_column_ranks(df, targets, counts, sample_size=sample_size)
+    for c in targets:
+        n = counts[c]
+        result[c] = (n, [_interpolate(p, n, found[(c, 2 * j)], found[(c, 2 * j + 1)]) for j, p in enumerate(probs)])
+    return result
+
+
 def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
@@ -193,7 +371,7 @@ def exact_quantiles(
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
     keys = by + ["column_name"]
     long = to_long(df, columns, by)
-    counts = cut_lineage(long.groupBy(*keys).agg(F.count("*").alias("n")))
+    counts = cut_lineage(non_null_counts(df, columns, by))
 
     target_structs = []
     for j, p in enumerate(probs):

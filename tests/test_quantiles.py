@@ -76,3 +76,18 @@ def test_approx_quantiles_rank_error(spark):
         below = np.searchsorted(s, v, side="left")
         at_or_below = np.searchsorted(s, v, side="right")
         assert below < q * n + 0.001 * n and at_or_below >= q * n - 0.001 * n
+
+
+@pytest.mark.parametrize("sample_size", [50, 10_000_000])
+def test_whole_column_path_matches_brute_force(spark, sample_size):
+    from meterflow.operators.quantiles import exact_quantile_values
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice([None, 1.0, rnd.gauss(20, 5), rnd.randint(0, 9) * 1.0]), float(i % 13)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    probs = [0.0, 0.5, 0.99, 1.0]
+    got = exact_quantile_values(df, ["a", "b"], probs, sample_size=sample_size)
+    for idx, c in enumerate(["a", "b"]):
+        vals = [r[idx] for r in rows if r[idx] is not None]
+        assert got[c][0] == len(vals)
+        assert got[c][1] == [brute_quantile(vals, p) for p in probs]
