@@ -269,7 +269,7 @@ def select_column_ranks(
             keep = _in_range(c, st["lo"], st["hi"], st["lo_open"], st["hi_open"])
             if frac < 1.0:
                 keep = keep & (F.col("_draw") < F.lit(frac))
-            aggs.append(F.collect_list(F.when(keep, F.col(c).cast("double"))).alias(f"_s{i}"))
+            aggs.append(F.collect_list(F.when(keep, F.col(c))).alias(f"_s{i}"))
         draws = df.select(*targets.keys(), F.rand(seed + round_no).alias("_draw"))
         sampled = draws.agg(*aggs).first()
         proposals = {}
