@@ -57,3 +57,45 @@ def write_text(lines: DataFrame, path: str) -> None:
 
 def write_json(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").json(path)
+
+
+# Field values a raw export uses for "missing".
+MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A"]
+
+_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a raw CSV export by header name, inferring numeric columns.
+
+    Every field is read as text; missing-value tokens become null; a column
+    whose non-null values all look like integers becomes ``bigint``, one whose
+    values all look like numbers becomes ``double``, anything else stays a
+    string.  The type check is one aggregate over the file.
+    """
+    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    cleaned = text.select(
+        *[F.when(~F.col(f"`{c}`").isin(*MISSING_TOKENS), F.col(f"`{c}`")).alias(c) for c in text.columns]
+    )
+    checks = cleaned.agg(
+        *[
+            F.count_if(F.col(f"`{c}`").isNotNull() & ~F.col(f"`{c}`").rlike(_NUMBER)).alias(f"n{i}")
+            for i, c in enumerate(cleaned.columns)
+        ],
+        *[
+            F.count_if(F.col(f"`{c}`").isNotNull() & ~F.col(f"`{c}`").rlike(_INTEGER)).alias(f"i{i}")
+            for i, c in enumerate(cleaned.columns)
+        ],
+        *[F.count(F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(cleaned.columns)],
+    ).first()
+    out = []
+    for i, c in enumerate(cleaned.columns):
+        col = F.col(f"`{c}`")
+        if checks[f"c{i}"] > 0 and checks[f"i{i}"] == 0:
+            out.append(F.trim(col).cast("bigint").alias(c))
+        elif checks[f"c{i}"] > 0 and checks[f"n{i}"] == 0:
+            out.append(F.trim(col).cast("double").alias(c))
+        else:
+            out.append(col.alias(c))
+    return cleaned.select(*out)
