@@ -143,17 +143,17 @@ class CleaningParams:
     caps: dict[str, float | None]
 
     def as_rows(self) -> list[tuple]:
-        return [(c, self.medians[c], self.nulls[c], self.caps[c]) for c in self.medians]
+        return [(c, self.medians[c], self.nulls[c], self.caps[c], self.rows) for c in self.medians]
 
     def to_frame(self, spark) -> DataFrame:
-        schema = "column_name string, median double, nulls_filled bigint, cap double"
+        schema = "column_name string, median double, nulls_filled bigint, cap double, kept_rows bigint"
         return spark.createDataFrame(self.as_rows(), schema)
 
     @classmethod
     def from_frame(cls, df: DataFrame) -> "CleaningParams":
         rows = df.collect()
         return cls(
-            rows=-1,
+            rows=rows[0].kept_rows if rows and "kept_rows" in rows[0].asDict() else -1,
             medians={r.column_name: r.median for r in rows},
             nulls={r.column_name: r.nulls_filled for r in rows},
             caps={r.column_name: r.cap for r in rows},

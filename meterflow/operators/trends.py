@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.schema import MEASURES
+from meterflow.session import cut_lineage
 
 
 def epoch_seconds(ts: str = "record_datetime"):
@@ -19,11 +20,12 @@ def epoch_seconds(ts: str = "record_datetime"):
 def daily_usage(cleaned: DataFrame) -> DataFrame:
     """Usage per calendar day from the first to the last day, gaps as 0.
 
-    The day spine comes from a one-row min/max aggregate; both sides of the
-    join hold one row per day.
+    The per-day totals are materialised once (one row per day); the day
+    spine comes from their min and max, and both sides of the join hold one
+    row per day.
     """
-    daily = cleaned.groupBy(F.to_date("record_datetime").alias("day")).agg(
-        F.sum("usage_kwh").alias("usage_kwh")
+    daily = cut_lineage(
+        cleaned.groupBy(F.to_date("record_datetime").alias("day")).agg(F.sum("usage_kwh").alias("usage_kwh"))
     )
     spine = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
         F.explode(F.sequence("lo", "hi")).alias("day")
@@ -41,8 +43,10 @@ def daily_trend(cleaned: DataFrame, days: int = 60) -> DataFrame:
 
 def daily_usage_by_meter(cleaned: DataFrame) -> DataFrame:
     """Per meter, one row per day from its first to its last day, gaps as 0."""
-    daily = cleaned.groupBy("meter_id", F.to_date("record_datetime").alias("day")).agg(
-        F.sum("usage_kwh").alias("usage_kwh"), F.count("*").alias("readings")
+    daily = cut_lineage(
+        cleaned.groupBy("meter_id", F.to_date("record_datetime").alias("day")).agg(
+            F.sum("usage_kwh").alias("usage_kwh"), F.count("*").alias("readings")
+        )
     )
     spine = daily.groupBy("meter_id").agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
         "meter_id", F.explode(F.sequence("lo", "hi")).alias("day")

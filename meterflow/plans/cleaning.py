@@ -18,24 +18,9 @@ from meterflow.plans.context import ReadingsRun
 from meterflow.sources.files import read_csv_typed, write_csv, write_parquet, write_text
 
 
-def save_cleaning_params(run: ReadingsRun, params: CleaningParams) -> str:
-    path = run.out("cleaning_params")
-    write_parquet(params.to_frame(run.spark).coalesce(1), path)
-    return path
-
-
-def load_cleaning_params(spark: SparkSession, path: str) -> CleaningParams:
-    return CleaningParams.from_frame(spark.read.parquet(path))
-
-
-def saved_cleaning_params(spark: SparkSession, run: ReadingsRun):
-    """Medians and caps saved by the cleaning job, fitted and saved when absent."""
-    path = run.out("cleaning_params")
-    try:
-        return load_cleaning_params(spark, path)
-    except Exception:
-        save_cleaning_params(run, run.params)
-        return load_cleaning_params(spark, path)
+def saved_cleaning_params(spark: SparkSession, run: ReadingsRun) -> CleaningParams:
+    """Medians and caps saved by the cleaning run (fitted and saved when absent or stale)."""
+    return run.params
 
 
 def _report(run: ReadingsRun) -> DataFrame:
@@ -51,7 +36,6 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned table as written.
     """
     run = ReadingsRun(spark, data_dir)
-    save_cleaning_params(run, run.params)
     table = run.out("cleaned_readings")
     write_parquet(run.cleaned, table)
     cleaned = spark.read.parquet(table)

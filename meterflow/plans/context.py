@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.operators.cleaning import (
     CleaningColumns,
@@ -23,13 +25,14 @@ from meterflow.operators.cleaning import (
     parse_readings,
 )
 from meterflow.session import dataset_tag, output_dir
-from meterflow.sources.tables import read_table
+from meterflow.sources.tables import input_fingerprint, read_table, table_path
 
 
 class ReadingsRun:
     def __init__(self, spark: SparkSession, data_dir: str, table: str = "meter_readings"):
         self.spark = spark
         self.data_dir = data_dir
+        self.table_name = table
         self.raw = normalize_names(read_table(spark, data_dir, table))
         self.cols = CleaningColumns.of(self.raw)
 
@@ -55,7 +58,23 @@ class ReadingsRun:
 
     @cached_property
     def params(self) -> CleaningParams:
-        return fit_cleaning(self.kept, self.cols.filled)
+        """Fitted medians and caps, reused from the output root while the input files are unchanged."""
+        spark = self.spark
+        path = self.out("cleaning_params")
+        fingerprint = input_fingerprint(spark, table_path(self.data_dir, self.table_name))
+        try:
+            saved = spark.read.parquet(path)
+            rows = saved.collect() if "fingerprint" in saved.columns else []
+            if rows and all(r.fingerprint == fingerprint for r in rows):
+                params = CleaningParams.from_frame(saved)
+                if set(params.medians) == set(self.cols.filled):
+                    return params
+        except AnalysisException:
+            pass
+        params = fit_cleaning(self.kept, self.cols.filled)
+        frame = params.to_frame(spark).withColumn("fingerprint", F.lit(fingerprint))
+        frame.coalesce(1).write.mode("overwrite").parquet(path)
+        return params
 
     @cached_property
     def cleaned(self) -> DataFrame:
