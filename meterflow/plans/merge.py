@@ -32,7 +32,7 @@ def merge_resent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     write_parquet(rejected, run.out("merge", "rejected"))
     merged = merged_readings(run).withColumn("day", F.to_date("record_datetime"))
     path = run.out("merge", "merged_readings")
-    write_parquet(merged, path, partition_by=["day"])
+    write_parquet(merged, path, partition_by=["day"], cluster_by=["meter_id"])
     return spark.read.parquet(path).select(*ops.MERGED_COLUMNS)
 
 

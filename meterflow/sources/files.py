@@ -18,7 +18,17 @@ from pyspark.sql import types as T
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+) -> None:
+    """Write Parquet, optionally partitioned into folders by ``partition_by``.
+
+    Partitioned output is first range-partitioned on the folder columns plus
+    ``cluster_by``, so each task writes a contiguous span of folders (few
+    files per folder) while a very large folder is still split over tasks.
+    """
+    if partition_by:
+        df = df.repartitionByRange(*[F.col(c) for c in (*partition_by, *cluster_by)])
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
