@@ -13,3 +13,8 @@ def position_in_list(c, values) -> Column:
     """
     col = F.col(c) if isinstance(c, str) else c
     return F.coalesce(F.array_position(F.array(*[F.lit(v) for v in values]), col), F.lit(0))
+
+
+def order_by_list(df, c: str, values):
+    """Sort ``df`` by the position of ``c`` in ``values`` (null and unlisted first)."""
+    return df.orderBy(position_in_list(c, values))

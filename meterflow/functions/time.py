@@ -17,14 +17,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_timestamp(text) -> Column:
+def parse_timestamp(text, fmt: str | None = None) -> Column:
     """Zone-less timestamp from text in the accepted layout, else null.
 
     The layout check rejects other shapes that a plain cast would accept
     (date only, single-digit fields, padding); ``try_cast`` then rejects
-    impossible calendar values such as 2023-02-30 or hour 24.
+    impossible calendar values such as 2023-02-30 or hour 24.  With ``fmt``
+    (a datetime pattern such as ``dd/MM/yyyy HH:mm``) the text is parsed with
+    that pattern instead; text that does not match gives null.
     """
     t = _col(text)
+    if fmt is not None:
+        options = {"timestampNTZFormat": fmt, "sep": "\u0001", "mode": "PERMISSIVE"}
+        return F.from_csv(t, "t timestamp_ntz", options)["t"]
     return F.when(
         t.rlike(TIMESTAMP_LAYOUT),
         F.regexp_replace(t, "T", " ").try_cast("timestamp_ntz"),

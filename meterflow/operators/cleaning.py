@@ -291,3 +291,35 @@ def apply_cleaning_by(
         else:
             projected.append(F.col(c))
     return add_time_features(joined.select(*projected, "record_datetime"))
+
+
+def drop_bad_timestamps(df: DataFrame, ts_column: str = "record_datetime") -> DataFrame:
+    """Rows whose parsed time is present."""
+    return df.where(F.col(ts_column).isNotNull())
+
+
+def drop_glitches(df: DataFrame, usage_column: str = "usage_kwh") -> DataFrame:
+    """Rows whose usage is not negative; zero, null and NaN usage are kept (NaN as null)."""
+    u = nan_to_null(usage_column)
+    return df.where((u >= 0) | u.isNull())
+
+
+def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fill nulls (and NaN) of ``columns`` with each column's exact median.
+
+    Columns become doubles; a column with no value at all stays null.
+    """
+    cols = list(columns)
+    prepared = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) if c in cols else F.col(c) for c in df.columns])
+    medians = exact_quantile_values(prepared, cols, [0.5])
+    return prepared.select(*[fill_expr(c, medians[c][1][0]).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def cap_outliers(df: DataFrame, columns: Sequence[str], q: float = CAP_QUANTILE) -> DataFrame:
+    """Lower values above each column's exact ``q`` quantile to it; rows are never dropped."""
+    cols = list(columns)
+    prepared = df.select(*[F.col(c).cast("double").alias(c) if c in cols else F.col(c) for c in df.columns])
+    caps = exact_quantile_values(prepared, cols, [q])
+    return prepared.select(
+        *[cap_expr(F.col(c), caps[c][1][0]).alias(c) if c in cols else F.col(c) for c in df.columns]
+    )

@@ -60,6 +60,24 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def cleaned_readings_schema() -> T.StructType:
+    """Column names and types of cleaned readings."""
+    from meterflow.schema import CLEANED_COLUMNS, FILLED
+
+    types = {"meter_id": T.LongType(), "ingested_at": T.TimestampNTZType(), "record_datetime": T.TimestampNTZType(),
+             "hour_of_day": T.IntegerType()}
+    fields = []
+    for c in CLEANED_COLUMNS:
+        dt = types.get(c) or (T.DoubleType() if c in FILLED else T.StringType())
+        fields.append(T.StructField(c, dt, True))
+    return T.StructType(fields)
+
+
+def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Cleaned readings from their CSV, typed by header name."""
+    return read_csv_typed(spark, path, cleaned_readings_schema())
+
+
 def write_text(lines: DataFrame, path: str) -> None:
     """Write a one-column string frame as a single text file."""
     lines.coalesce(1).write.mode("overwrite").text(path)

@@ -98,3 +98,36 @@ def test_missing_counts_nan_and_empty_string(spark):
     df = spark.createDataFrame([(None, float("nan"), ""), ("a", 1.0, None)], "s string, x double, t string")
     got = {r.column_name: r.missing for r in missing_counts(df).collect()}
     assert got == {"s": 1, "x": 1, "t": 1, "total": 3}
+
+
+def test_building_blocks(spark):
+    from meterflow.functions.ordering import order_by_list
+    from meterflow.operators.cleaning import cap_outliers, drop_glitches, impute_median
+
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,), (-5.0,), (float("nan"),)], "x double")
+    kept = drop_glitches(df, "x")
+    assert kept.count() == 6
+    filled = impute_median(kept, ["x"])
+    assert sorted(r.x for r in filled.collect()) == [1.0, 2.0, 2.5, 2.5, 3.0, 10.0]
+    capped = cap_outliers(filled, ["x"], 0.99)
+    assert max(r.x for r in capped.collect()) < 10.0
+    days = spark.createDataFrame([("Sunday",), ("Monday",)], "d string")
+    assert [r.d for r in order_by_list(days, "d", ["Monday", "Sunday"]).collect()] == ["Monday", "Sunday"]
+
+
+def test_custom_timestamp_format(spark):
+    df = spark.createDataFrame([("31/12/2023 23:45",), ("31/02/2023 10:00",), ("junk",)], "d string")
+    got = [r[0] for r in df.select(parse_timestamp("d", fmt="dd/MM/yyyy HH:mm")).collect()]
+    assert str(got[0]) == "2023-12-31 23:45:00" and got[1] is None and got[2] is None
+
+
+def test_cleaned_csv_reader(spark, sf_small, scratch):
+    from meterflow.plans.context import ReadingsRun
+    from meterflow.sources.files import read_cleaned_csv, write_csv
+
+    cleaned = ReadingsRun(spark, sf_small).cleaned
+    path = f"{scratch}/cleaned_csv_reader"
+    write_csv(cleaned, path)
+    back = read_cleaned_csv(spark, path)
+    assert back.dtypes == cleaned.dtypes
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, cleaned.collect()))
