@@ -26,7 +26,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.session import broadcast_if_small, cut_lineage
@@ -350,15 +350,51 @@ def exact_quantile_values(
     return result
 
 
+# Groups with at most this many values are ranked from one sorted list per
+# group and column; larger groups go through the bracket engine.
+SMALL_GROUP_ROWS = 200_000
+
+
+def _quantile_from_sorted(arr: Column, p: float) -> Column:
+    n = F.size(arr)
+    h = F.lit(float(p)) * (n - 1)
+    k0 = F.floor(h)
+    frac = h - k0
+    v0 = F.element_at(arr, (k0 + 1).cast("int"))
+    v1 = F.element_at(arr, F.least(k0 + 2, n).cast("int"))
+    interp = (v0 + v1) / 2 if p == 0.5 else v0 + frac * (v1 - v0)
+    return F.when(n > 0, F.when(frac == 0, v0).otherwise(interp))
+
+
+def _small_group_quantiles(df: DataFrame, columns: Sequence[str], probs, by, names) -> DataFrame:
+    """Exact quantiles from one sorted value list per (group, column)."""
+    lists = df.groupBy(*by).agg(
+        *[F.sort_array(F.collect_list(F.col(c).cast("double"))).alias(f"_a{i}") for i, c in enumerate(columns)]
+    )
+    cells = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.size(f"_a{i}").cast("long").alias("n"),
+                    *[_quantile_from_sorted(F.col(f"_a{i}"), p).alias(nm) for p, nm in zip(probs, names)],
+                )
+                for i, c in enumerate(columns)
+            ]
+        )
+    )
+    return lists.select(*by, cells.alias("c")).select(*by, "c.*").where(F.col("n") > 0)
+
+
 def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     probs: Sequence[float],
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
-    resolve_max_rows: int = RESOLVE_MAX_ROWS,
+    resolve_max_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
-    """Exact quantiles of each column, optionally per group.
+    """Exact quantiles of each column per group.
 
     For sorted non-null values v[0..n-1] and probability p, h = p*(n-1) and
     the quantile is v[floor(h)] + (h - floor(h)) * (v[floor(h)+1] - v[floor(h)]);
@@ -366,9 +402,27 @@ def exact_quantiles(
     Returns ``by..., column_name, n`` and one column per probability (named by
     ``names``, default ``q0, q1, ...``).  Groups whose column is all null give
     no row.
+
+    Groups with at most ``resolve_max_rows`` rows are ranked from sorted
+    lists, one per group and column (one aggregate, no row explosion).  Larger
+    groups, at most total/``resolve_max_rows`` of them so their keys are a
+    bounded broadcast, go through ``select_ranks``.
     """
     by = list(by)
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
+    if not by:
+        whole = exact_quantiles(df.withColumn("_grp", F.lit(0)), columns, probs, ["_grp"], names, resolve_max_rows)
+        return whole.drop("_grp")
+    group_rows = df.groupBy(*by).agg(F.count("*").alias("_rows"))
+    big_keys = cut_lineage(group_rows.where(F.col("_rows") > resolve_max_rows).select(*by))
+    if big_keys.count() == 0:
+        return _small_group_quantiles(df, columns, probs, by, names)
+    small = _small_group_quantiles(df.join(F.broadcast(big_keys), by, "left_anti"), columns, probs, by, names)
+    big = _big_group_quantiles(df.join(F.broadcast(big_keys), by, "left_semi"), columns, probs, by, names, resolve_max_rows)
+    return small.unionByName(big)
+
+
+def _big_group_quantiles(df, columns, probs, by, names, resolve_max_rows) -> DataFrame:
     keys = by + ["column_name"]
     long = to_long(df, columns, by)
     counts = cut_lineage(non_null_counts(df, columns, by))

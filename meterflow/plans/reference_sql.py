@@ -54,6 +54,28 @@ cleaned AS (
 )"""
 )
 
+_MEDIANS_BY = ", ".join(f"median({c}::DOUBLE) AS {c}" for c in FILLED)
+_CAPS_BY = ", ".join(f"quantile_cont({c}, 0.99) AS {c}" for c in FILLED)
+
+# Cleaned readings with medians and caps fitted per meter.
+CLEANED_BY_METER_CTE = (
+    PARSED_READINGS_CTE
+    + f""",
+medians AS (SELECT meter_id, {_MEDIANS_BY} FROM kept GROUP BY meter_id),
+filled AS (SELECT k.* REPLACE ({_FILLED}) FROM kept k JOIN medians m ON k.meter_id = m.meter_id),
+caps AS (SELECT meter_id, {_CAPS_BY} FROM filled GROUP BY meter_id),
+capped AS (SELECT f.* REPLACE ({_CAPPED}) FROM filled f JOIN caps c ON f.meter_id = c.meter_id),
+cleaned AS (
+  SELECT meter_id, plant_code, date, day_of_week, week_status, nsm, load_type,
+         {", ".join(MEASURES)}, ingested_at, record_datetime,
+         hour(record_datetime) AS hour_of_day,
+         CASE WHEN hour(record_datetime) BETWEEN 6 AND 13 THEN 'Morning'
+              WHEN hour(record_datetime) BETWEEN 14 AND 21 THEN 'Afternoon'
+              ELSE 'Night' END AS shift
+  FROM capped
+)"""
+)
+
 # Warehouse rows: names and decimal types of the cleaned_energy table.
 WAREHOUSE_CTE = (
     CLEANED_READINGS_CTE
@@ -84,6 +106,16 @@ def _mean_half_even(c: str, scale: int) -> str:
 
 CLEAN_READINGS_SQL = _with(CLEANED_READINGS_CTE, "SELECT * FROM cleaned")
 
+CLEAN_READINGS_BY_METER_SQL = _with(CLEANED_BY_METER_CTE, "SELECT * FROM cleaned")
+
+KPI_BY_LOAD_TYPE_PER_METER_SQL = _with(
+    CLEANED_BY_METER_CTE,
+    f"""SELECT meter_id, load_type, {_mean_half_even("usage_kwh", 2)} AS mean,
+       round_even(coalesce(sum(usage_kwh::DECIMAL(38,10)), 0)::DOUBLE, 2) AS sum,
+       count(usage_kwh)::BIGINT AS count
+FROM cleaned WHERE load_type IS NOT NULL GROUP BY meter_id, load_type""",
+)
+
 DATA_QUALITY_REPORT_SQL = _with(
     PARSED_READINGS_CTE,
     f"""SELECT count(*)::BIGINT AS original_rows,
@@ -289,6 +321,8 @@ def oracles() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
         "clean_readings": CLEAN_READINGS_SQL,
+        "clean_readings_by_meter": CLEAN_READINGS_BY_METER_SQL,
+        "kpi_by_load_type_per_meter": KPI_BY_LOAD_TYPE_PER_METER_SQL,
         "data_quality_report": DATA_QUALITY_REPORT_SQL,
         "bad_timestamp_rows": BAD_TIMESTAMP_ROWS_SQL,
         "sensor_glitch_rows": SENSOR_GLITCH_ROWS_SQL,
