@@ -178,3 +178,23 @@ def top_usage_per_group(cleaned: DataFrame, group: str, k: int = 5, within: str
     )
     ranked = pre.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("int"))
     return ranked.where(F.col("rank") <= k).select(group, "rank", "meter_id", "record_datetime", "usage_kwh")
+
+
+def low_power_factor_hours(cleaned: DataFrame, threshold: float = 90.0) -> DataFrame:
+    """Per plant and month: hours with lagging power factor below ``threshold``.
+
+    Each 15-minute reading counts a quarter hour; ``share`` is the part of the
+    plant's readings that month below the threshold.  Readings without a
+    power factor are counted in neither part.
+    """
+    pf = F.col("lagging_current_power_factor")
+    agg = cleaned.where(pf.isNotNull()).groupBy("plant_code", _month().alias("month")).agg(
+        F.count_if(pf < threshold).alias("low_readings"), F.count("*").alias("readings")
+    )
+    return agg.select(
+        "plant_code",
+        "month",
+        (F.col("low_readings") * 0.25).alias("low_pf_hours"),
+        "readings",
+        (F.col("low_readings") / F.col("readings")).alias("share"),
+    )

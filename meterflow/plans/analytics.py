@@ -134,3 +134,8 @@ def readings_outside_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return meters.late_arrivals(ReadingsRun(spark, data_dir).valid, limit_seconds=3600)
+
+
+def low_power_factor_hours_by_plant_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours per plant and month with lagging power factor below 90, the usual basis of reactive-power penalties."""
+    return kpis.low_power_factor_hours(ReadingsRun(spark, data_dir).cleaned, threshold=90.0)

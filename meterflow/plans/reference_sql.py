@@ -317,6 +317,16 @@ FROM cleaned GROUP BY meter_id""",
 )
 
 
+LOW_POWER_FACTOR_HOURS_BY_PLANT_MONTH_SQL = _with(
+    CLEANED_READINGS_CTE,
+    """SELECT plant_code, date_trunc('month', record_datetime)::DATE AS month,
+       count_if(lagging_current_power_factor < 90) * 0.25 AS low_pf_hours,
+       count(*)::BIGINT AS readings,
+       count_if(lagging_current_power_factor < 90) / count(*) AS share
+FROM cleaned WHERE lagging_current_power_factor IS NOT NULL GROUP BY 1, 2""",
+)
+
+
 def oracles() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -348,4 +358,5 @@ def oracles() -> dict[str, str]:
         "hourly_load_profile": HOURLY_LOAD_PROFILE_SQL,
         "meter_interval_coverage": METER_INTERVAL_COVERAGE_SQL,
         "weekday_weekend_ratio_by_meter": WEEKDAY_WEEKEND_RATIO_BY_METER_SQL,
+        "low_power_factor_hours_by_plant_month": LOW_POWER_FACTOR_HOURS_BY_PLANT_MONTH_SQL,
     }
