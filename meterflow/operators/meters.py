@@ -109,7 +109,7 @@ def registry_plant_code_mismatch(meters: DataFrame, plants: DataFrame) -> DataFr
         "meter_id", "plant_code", F.upper(F.trim("plant_code")).alias("normalized_code")
     )
     matched = codes.select(F.col("plant_code").alias("normalized_code"), F.col("plant_code").alias("matched_code"))
-    return odd.join(F.broadcast(matched), "normalized_code", "left").select(
+    return odd.join(broadcast_if_small(matched), "normalized_code", "left").select(
         "meter_id", "plant_code", "normalized_code", "matched_code"
     )
 

@@ -417,8 +417,9 @@ def exact_quantiles(
     big_keys = cut_lineage(group_rows.where(F.col("_rows") > resolve_max_rows).select(*by))
     if big_keys.count() == 0:
         return _small_group_quantiles(df, columns, probs, by, names)
-    small = _small_group_quantiles(df.join(F.broadcast(big_keys), by, "left_anti"), columns, probs, by, names)
-    big = _big_group_quantiles(df.join(F.broadcast(big_keys), by, "left_semi"), columns, probs, by, names, resolve_max_rows)
+    big_keys = broadcast_if_small(big_keys)
+    small = _small_group_quantiles(df.join(big_keys, by, "left_anti"), columns, probs, by, names)
+    big = _big_group_quantiles(df.join(big_keys, by, "left_semi"), columns, probs, by, names, resolve_max_rows)
     return small.unionByName(big)
 
 
