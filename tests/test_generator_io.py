@@ -48,3 +48,11 @@ def test_raw_csv_round_trip_with_tokens(spark):
     back = read_raw_csv(spark, path)
     assert dict(back.dtypes) == {"date": "string", "usage": "double", "nsm": "bigint", "note": "string"}
     assert sorted((r.usage, r.nsm) for r in back.collect() if r.usage is not None) == [(1.5, 900), (20.0, None)]
+
+
+def test_default_year_cleans_to_expected_rows(spark):
+    raw = generate_readings(spark)
+    cleaned, params = clean_readings(raw, key_columns=())
+    assert raw.count() == 35_040
+    assert cleaned.count() == 35_010
+    assert params.nulls["Usage_kWh"] <= 150
