@@ -14,7 +14,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from meterflow.llm.common import ROWS_AT_ONCE, texts
+from meterflow.llm.common import texts
 
 # How byte-level vocabularies split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -26,7 +26,9 @@ WORDS = regex.compile(SPLIT)
 LATIN_WORDS = re.compile(SPLIT.replace(r"[^\s\p{L}\p{N}]", r"(?:[^\s\w]|_)").replace(r"\p{L}", r"[^\W\d_]").replace(r"\p{N}", r"\d"))
 NOT_LATIN = re.compile("[^\x00-\x1b\x20-\x84\x86-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u2027]")
 # Encoded words, and judged pairs of tokens, that a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
+# Texts whose new words are encoded together.
+TEXTS_AT_ONCE = 1_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -79,6 +81,7 @@ class Tables:
         self.splits = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
         self.fits: dict[tuple[int, int], bool] = {}
         self.words: dict[str | int, bytes] = {}
+        self.earlier: dict[str | int, bytes] = {}
 
     def merged(self, word: bytes) -> list[int]:
         """Encoding by the definition: join the pair of lowest rank until none is left."""
@@ -152,13 +155,16 @@ class Tables:
     def encode(self, batch: list[str]) -> list[np.ndarray]:
         """Token ids of each text.  Words that no earlier text had are encoded together first."""
         if len(self.words) > REMEMBERED:
-            self.words.clear()
+            # Words still in use come back from there; rare ones go with the next change.
+            self.earlier, self.words = self.words, {}
         self.words.update((i, np.array([i], "<i4").tobytes()) for i in self.special.values())
         split = [self.pieces(text) for text in batch]
         new = set()
         for pieces in split:
             new.update(compress(pieces, map(not_, map(self.words.get, pieces))))
-        self.words.update(self.encode_words(new))
+        known = new & self.earlier.keys()
+        self.words.update((word, self.earlier[word]) for word in known)
+        self.words.update(self.encode_words(new - known))
         return [np.frombuffer(b"".join(map(self.words.__getitem__, pieces)), "<i4") for pieces in split]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -181,8 +187,8 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = shared.value.tables
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
                 found = tables.encode([text.decode("utf-8", "replace") for text in part.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays([part.column(0), id_lists(found)], ["doc_id", "token_ids"])
 
@@ -199,8 +205,8 @@ def decode_texts(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = shared.value.tables
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
                 found = [
                     tables.decode(ids.values.to_numpy() if ids.is_valid else np.empty(0, np.int32)) for ids in part.column(1)
                 ]
@@ -221,8 +227,8 @@ def encode_with_check(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = shared.value.tables
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
                 given = [text.decode("utf-8", "replace") for text in part.column(1).to_pylist()]
                 found = tables.encode(given)
                 exact = [tables.decode(ids) == text for ids, text in zip(found, given)]
