@@ -1,0 +1,22 @@
+"""The session of these tests; the small tables are built by the tests themselves."""
+
+from __future__ import annotations
+
+import tempfile
+
+import pytest
+from pyspark.sql import SparkSession
+
+
+@pytest.fixture(scope="session")
+def spark():
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    builder = SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false")
+    session = (
+        builder.config("spark.sql.shuffle.partitions", "4")
+        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
