@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.functions.numeric import nan_to_null
+from meterflow.functions.text import trimmed
 from meterflow.functions.time import hour_of_day, parse_timestamp, work_shift
 from meterflow.operators.quantiles import RESOLVE_MAX_ROWS, exact_quantile_values, exact_quantiles
 from meterflow.schema import KEY_COLUMNS
@@ -52,7 +53,7 @@ def normalize_names(df: DataFrame) -> DataFrame:
 def normalized_name_expr(c) -> Column:
     """``normalize_name`` as a column expression (for header text in data)."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.regexp_replace(F.trim(col), "[ .]", "_"), "[()]", "")
+    return F.regexp_replace(F.regexp_replace(trimmed(col), "[ .]", "_"), "[()]", "")
 
 
 def find_column(columns: Sequence[str], needle: str) -> str:

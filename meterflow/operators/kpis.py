@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.numeric import exact_decimal, round_half_even, safe_ratio
+from meterflow.functions.numeric import exact_decimal, nan_to_null, round_half_even, safe_ratio
 from meterflow.session import broadcast_if_small
 
 
@@ -180,16 +180,21 @@ def top_usage_per_group(cleaned: DataFrame, group: str, k: int = 5, within: str
     return ranked.where(F.col("rank") <= k).select(group, "rank", "meter_id", "record_datetime", "usage_kwh")
 
 
-def low_power_factor_hours(cleaned: DataFrame, threshold: float = 90.0) -> DataFrame:
-    """Per plant and month: hours with lagging power factor below ``threshold``.
+def low_power_factor_hours(kept: DataFrame, threshold: float = 90.0) -> DataFrame:
+    """Per plant and month: meter-hours with a measured lagging power factor below ``threshold``.
 
-    Each 15-minute reading counts a quarter hour; ``share`` is the part of the
-    plant's readings that month below the threshold.  Readings without a
-    power factor are counted in neither part.
+    ``kept`` holds readings before gaps are filled.  Each meter interval counts
+    a quarter hour, once, with its latest delivered power factor; intervals
+    without one are counted in neither part.  ``share`` is the low part.
     """
-    pf = F.col("lagging_current_power_factor")
-    agg = cleaned.where(pf.isNotNull()).groupBy("plant_code", _month().alias("month")).agg(
-        F.count_if(pf < threshold).alias("low_readings"), F.count("*").alias("readings")
+    pf = nan_to_null(F.col("lagging_current_power_factor"))
+    intervals = (
+        kept.where(pf.isNotNull())
+        .groupBy("plant_code", "meter_id", "record_datetime")
+        .agg(F.max(F.struct("ingested_at", pf.alias("pf"))).alias("latest"))
+    )
+    agg = intervals.groupBy("plant_code", _month().alias("month")).agg(
+        F.count_if(F.col("latest.pf") < threshold).alias("low_readings"), F.count("*").alias("readings")
     )
     return agg.select(
         "plant_code",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.functions.text import trimmed
 from meterflow.session import broadcast_if_small
 
 INTERVAL_SECONDS = 15 * 60
@@ -106,7 +107,7 @@ def unregistered_meters(raw: DataFrame, meters: DataFrame) -> DataFrame:
 def registry_plant_code_mismatch(meters: DataFrame, plants: DataFrame) -> DataFrame:
     codes = broadcast_if_small(plants.select("plant_code"))
     odd = meters.join(codes, "plant_code", "left_anti").select(
-        "meter_id", "plant_code", F.upper(F.trim("plant_code")).alias("normalized_code")
+        "meter_id", "plant_code", F.upper(trimmed(F.col("plant_code"))).alias("normalized_code")
     )
     matched = codes.select(F.col("plant_code").alias("normalized_code"), F.col("plant_code").alias("matched_code"))
     return odd.join(broadcast_if_small(matched), "normalized_code", "left").select(

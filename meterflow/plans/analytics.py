@@ -138,4 +138,4 @@ def late_arrival_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def low_power_factor_hours_by_plant_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours per plant and month with lagging power factor below 90, the usual basis of reactive-power penalties."""
-    return kpis.low_power_factor_hours(ReadingsRun(spark, data_dir).cleaned, threshold=90.0)
+    return kpis.low_power_factor_hours(ReadingsRun(spark, data_dir).kept, threshold=90.0)

@@ -7,13 +7,13 @@ rows, the fitted cleaning parameters and the cleaned rows.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterflow.operators.cleaning import (
+    CAP_QUANTILE,
     CleaningColumns,
     CleaningParams,
     apply_cleaning,
@@ -24,20 +24,28 @@ from meterflow.operators.cleaning import (
     normalize_names,
     parse_readings,
 )
-from meterflow.session import dataset_tag, output_dir
+from meterflow.session import dataset_tag, output_dir, publish, published
 from meterflow.sources.tables import input_fingerprint, read_table, table_path
 
+# Version of the rules by which rows are parsed and kept; raise it when they change.
+CLEANING_RULES = 2
+
 
 class ReadingsRun:
     def __init__(self, spark: SparkSession, data_dir: str, table: str = "meter_readings"):
         self.spark = spark
+        self.run_id = uuid.uuid4().hex
         self.data_dir = data_dir
         self.table_name = table
         self.raw = normalize_names(read_table(spark, data_dir, table))
         self.cols = CleaningColumns.of(self.raw)
 
     def out(self, *parts: str) -> str:
-        """Output path of this data folder's run."""
+        """Output path of this run alone; no other run writes there."""
+        return output_dir(self.spark, dataset_tag(self.data_dir), "runs", self.run_id, *parts)
+
+    def state(self, *parts: str) -> str:
+        """Path that later runs over this data folder find again, for streams that go on."""
         return output_dir(self.spark, dataset_tag(self.data_dir), *parts)
 
     def table(self, name: str) -> DataFrame:
@@ -58,22 +66,17 @@ class ReadingsRun:
 
     @cached_property
     def params(self) -> CleaningParams:
-        """Fitted medians and caps, reused from the output root while the input files are unchanged."""
+        """Fitted medians and caps, reused while the input files and the cleaning rules are unchanged."""
         spark = self.spark
-        path = self.out("cleaning_params")
-        fingerprint = input_fingerprint(spark, table_path(self.data_dir, self.table_name))
-        try:
-            saved = spark.read.parquet(path)
-            rows = saved.collect() if "fingerprint" in saved.columns else []
-            if rows and all(r.fingerprint == fingerprint for r in rows):
-                params = CleaningParams.from_frame(saved)
-                if set(params.medians) == set(self.cols.filled):
-                    return params
-        except AnalysisException:
-            pass
+        files = input_fingerprint(spark, table_path(self.data_dir, self.table_name))
+        key = f"{files}|{CLEANING_RULES}|{CAP_QUANTILE}|{','.join(self.cols.filled)}"
+        saved = published(spark, "cleaning_params", key)
+        if saved:
+            return CleaningParams.from_frame(spark.read.parquet(saved))
         params = fit_cleaning(self.kept, self.cols.filled)
-        frame = params.to_frame(spark).withColumn("fingerprint", F.lit(fingerprint))
-        frame.coalesce(1).write.mode("overwrite").parquet(path)
+        path = self.out("cleaning_params")
+        params.to_frame(spark).coalesce(1).write.parquet(path)
+        publish(spark, "cleaning_params", key, path)
         return params
 
     @cached_property

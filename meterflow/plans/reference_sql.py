@@ -318,12 +318,17 @@ FROM cleaned GROUP BY meter_id""",
 
 
 LOW_POWER_FACTOR_HOURS_BY_PLANT_MONTH_SQL = _with(
-    CLEANED_READINGS_CTE,
+    PARSED_READINGS_CTE + """,
+intervals AS (
+  SELECT plant_code, record_datetime,
+         max(struct_pack(at := ingested_at, pf := lagging_current_power_factor)).pf AS pf
+  FROM kept WHERE lagging_current_power_factor IS NOT NULL GROUP BY plant_code, meter_id, record_datetime
+)""",
     """SELECT plant_code, date_trunc('month', record_datetime)::DATE AS month,
-       count_if(lagging_current_power_factor < 90) * 0.25 AS low_pf_hours,
+       count_if(pf < 90) * 0.25 AS low_pf_hours,
        count(*)::BIGINT AS readings,
-       count_if(lagging_current_power_factor < 90) / count(*) AS share
-FROM cleaned WHERE lagging_current_power_factor IS NOT NULL GROUP BY 1, 2""",
+       count_if(pf < 90) / count(*) AS share
+FROM intervals GROUP BY 1, 2""",
 )
 
 

@@ -14,11 +14,15 @@ session they run in.  Shared locations come from the session:
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "meterflow.output.dir"
+PUBLISHED = "key string, path string, at double"
 
 # Largest number of rows a side may have to be broadcast.  Every broadcast in
 # the package goes through broadcast_if_small, which counts the side first.
@@ -48,6 +52,25 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts if p])
 
 
+def publish(spark: SparkSession, name: str, key: str, path: str) -> None:
+    """Record that the output at ``path`` is complete and was made from what ``key`` describes.
+
+    Every record is a new folder, so publishing never touches an earlier one.
+    """
+    record = spark.createDataFrame([(key, path, time.time())], PUBLISHED)
+    record.coalesce(1).write.parquet(output_dir(spark, "published", name, uuid.uuid4().hex))
+
+
+def published(spark: SparkSession, name: str, key: str) -> str | None:
+    """Path of the newest complete output for ``key``, or None."""
+    try:
+        records = spark.read.schema(PUBLISHED).parquet(output_dir(spark, "published", name) + "/*")
+    except AnalysisException:  # nothing published yet
+        return None
+    newest = records.where(F.col("key") == key).orderBy(F.desc("at")).first()
+    return newest["path"] if newest else None
+
+
 def dataset_tag(data_dir: str) -> str:
     """Short stable tag that keeps outputs of different input folders apart."""
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]

@@ -16,6 +16,10 @@ from pyspark.sql import types as T
 # Zone-less timestamps are written with microseconds so a CSV round trip is
 # lossless; the reader parses the same layout (and the shorter one).
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Keep padding, and double a quote inside a value as other CSV tools do.
+# What a field without quotes or text reads as before it becomes null; "" stays text.
+NO_TEXT = "\u0001"
+LOSSLESS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
 
 def write_parquet(
@@ -42,6 +46,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         out.write.mode("overwrite")
         .option("header", True)
         .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
+        .options(**LOSSLESS, emptyValue='""')
         .csv(path)
     )
 
@@ -53,7 +58,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     column order of the file does not matter and the session time zone plays
     no part.  Empty unquoted fields are null.
     """
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    text = spark.read.option("header", True).options(**LOSSLESS, multiLine=True, nullValue=NO_TEXT).csv(path)
     missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
