@@ -31,8 +31,9 @@ from pyspark.sql import types as T
 from meterflow.functions.numeric import nan_to_null
 from meterflow.functions.text import trimmed
 from meterflow.functions.time import hour_of_day, parse_timestamp, work_shift
-from meterflow.operators.quantiles import RESOLVE_MAX_ROWS, exact_quantile_values, exact_quantiles
+from meterflow.operators.quantiles import exact_quantile_by, exact_quantile_values
 from meterflow.schema import KEY_COLUMNS
+from meterflow.session import cut_lineage
 
 CAP_QUANTILE = 0.99
 
@@ -96,7 +97,7 @@ class CleaningColumns:
         )
 
 
-def parse_readings(df: DataFrame, cols: CleaningColumns) -> DataFrame:
+def parse_readings(df: DataFrame, cols: CleaningColumns, date_format: str | None = None) -> DataFrame:
     """Add ``record_datetime``; NaN becomes null in floating columns.
 
     Also adds two flags used by the filters and the quality report:
@@ -106,7 +107,7 @@ def parse_readings(df: DataFrame, cols: CleaningColumns) -> DataFrame:
         f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))
     }
     projected = [nan_to_null(c).alias(c) if c in float_cols else F.col(c) for c in df.columns]
-    out = df.select(*projected, parse_timestamp(cols.date).alias("record_datetime"))
+    out = df.select(*projected, parse_timestamp(cols.date, date_format).alias("record_datetime"))
     bad_ts = F.col("record_datetime").isNull()
     return out.withColumn("_bad_ts", bad_ts).withColumn(
         "_glitch", (~bad_ts) & F.coalesce(F.col(cols.usage) < 0, F.lit(False))
@@ -118,22 +119,6 @@ def kept_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("_bad_ts") & ~F.col("_glitch")).drop("_bad_ts", "_glitch")
 
 
-def fit_medians(
-    kept: DataFrame, columns: Sequence[str], by: Sequence[str] = (), resolve_max_rows: int = RESOLVE_MAX_ROWS
-) -> DataFrame:
-    """``by..., column_name, n, median`` over the kept rows."""
-    return exact_quantiles(kept, columns, [0.5], by=by, names=["median"], resolve_max_rows=resolve_max_rows)
-
-
-def fit_caps(
-    filled: DataFrame, columns: Sequence[str], by: Sequence[str] = (), resolve_max_rows: int = RESOLVE_MAX_ROWS
-) -> DataFrame:
-    """``by..., column_name, n, cap`` over the filled rows."""
-    return exact_quantiles(
-        filled, columns, [CAP_QUANTILE], by=by, names=["cap"], resolve_max_rows=resolve_max_rows
-    )
-
-
 @dataclass
 class CleaningParams:
     """Fitted medians and caps of a whole-table cleaning run."""
@@ -170,9 +155,7 @@ def cap_expr(value: Column, cap) -> Column:
     return F.when(value > F.lit(cap).cast("double"), F.lit(cap).cast("double")).otherwise(value)
 
 
-def fit_cleaning(
-    kept: DataFrame, filled_columns: Sequence[str], resolve_max_rows: int = RESOLVE_MAX_ROWS
-) -> CleaningParams:
+def fit_cleaning(kept: DataFrame, filled_columns: Sequence[str]) -> CleaningParams:
     """Exact medians over the kept rows, then exact caps over the filled rows.
 
     Three passes: one aggregate counts rows and non-null cells, one resolves
@@ -229,58 +212,39 @@ def clean_readings(
     date_column: str | None = None,
     usage_column: str | None = None,
     key_columns: Sequence[str] = KEY_COLUMNS,
-    resolve_max_rows: int = RESOLVE_MAX_ROWS,
+    date_format: str | None = None,
 ) -> tuple[DataFrame, CleaningParams]:
     """The whole cleaning run over a raw readings frame.
 
+    ``date_format`` names another date layout, as in ``parse_timestamp``.
     Returns the cleaned rows (lazy) and the fitted parameters.
     """
     df = normalize_names(raw)
     cols = CleaningColumns.of(df, date_column, usage_column, key_columns)
-    kept = kept_rows(parse_readings(df, cols))
-    params = fit_cleaning(kept, cols.filled, resolve_max_rows=resolve_max_rows)
+    kept = kept_rows(parse_readings(df, cols, date_format))
+    params = fit_cleaning(kept, cols.filled)
     return apply_cleaning(kept, params, cols.filled), params
 
 
-def _wide(params_long: DataFrame, by: Sequence[str], columns: Sequence[str], value: str, prefix: str) -> DataFrame:
-    return params_long.groupBy(*by).agg(
-        *[F.max(F.when(F.col("column_name") == c, F.col(value))).alias(f"{prefix}{c}") for c in columns]
-    )
-
-
-def fit_cleaning_by(
-    kept: DataFrame,
-    filled_columns: Sequence[str],
-    by: Sequence[str],
-    resolve_max_rows: int = RESOLVE_MAX_ROWS,
-) -> DataFrame:
-    """Medians and caps fitted separately per group (e.g. per meter).
+def fit_cleaning_by(kept: DataFrame, filled_columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Medians and caps fitted separately per group of bounded size (e.g. per meter).
 
     Returns one wide row per group: ``by..., _med_<col>..., _cap_<col>...``.
-    Stays distributed: the per-group table grows with the data and is joined
-    back, broadcast only when its row count allows.
     """
-    from meterflow.session import broadcast_if_small, cut_lineage
-
     cols, by = list(filled_columns), list(by)
-    groups = kept.select(*by).distinct()
-    med_wide = _wide(fit_medians(kept, cols, by, resolve_max_rows), by, cols, "median", "_med_")
-    med_wide = cut_lineage(groups.join(med_wide, by, "left"))
-    filled = kept.join(broadcast_if_small(med_wide), by).select(
+    medians = exact_quantile_by(kept, cols, 0.5, by, "_med_")
+    filled = kept.join(medians, by).select(
         *by, *[F.coalesce(F.col(c).cast("double"), F.col(f"_med_{c}")).alias(c) for c in cols]
     )
-    cap_wide = _wide(fit_caps(filled, cols, by, resolve_max_rows), by, cols, "cap", "_cap_")
-    return cut_lineage(med_wide.join(cap_wide, by, "left"))
+    return cut_lineage(medians.join(exact_quantile_by(filled, cols, CAP_QUANTILE, by, "_cap_"), by))
 
 
 def apply_cleaning_by(
     kept: DataFrame, params_wide: DataFrame, filled_columns: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     """Fill and cap with per-group parameters from ``fit_cleaning_by``."""
-    from meterflow.session import broadcast_if_small
-
     filled = set(filled_columns)
-    joined = kept.join(broadcast_if_small(params_wide), list(by), "left")
+    joined = kept.join(params_wide, list(by), "left")
     projected = []
     for c in kept.columns:
         if c == "record_datetime":

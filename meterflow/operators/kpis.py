@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.numeric import exact_decimal, nan_to_null, round_half_even, safe_ratio
-from meterflow.session import broadcast_if_small
 
 
 def _mean2(c: str):
@@ -82,7 +81,7 @@ def kpi_by_plant_load_type(cleaned: DataFrame, plants: DataFrame) -> DataFrame:
             F.count("*").alias("readings"),
         )
     )
-    names = broadcast_if_small(plants.select("plant_code", "plant_name"))
+    names = plants.select("plant_code", "plant_name")
     return agg.join(names, "plant_code", "left").select(
         "plant_code", "plant_name", "load_type", "mean_usage", "total_usage", "readings"
     )
@@ -124,7 +123,7 @@ def co2_intensity_by_plant_month(cleaned: DataFrame, plants: DataFrame) -> DataF
         F.coalesce(F.sum("usage_kwh"), F.lit(0.0)).alias("usage_kwh"),
         F.coalesce(F.sum("co2_tco2"), F.lit(0.0)).alias("co2_t"),
     )
-    regions = broadcast_if_small(plants.select("plant_code", "region_name"))
+    regions = plants.select("plant_code", "region_name")
     return agg.join(regions, "plant_code", "left").select(
         "plant_code",
         "region_name",

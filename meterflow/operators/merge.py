@@ -69,6 +69,24 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def with_exports(merged: DataFrame, exports: DataFrame) -> DataFrame:
+    """Add the intervals that only landed export rows hold; the last file and line wins.
+
+    An export never replaces or completes a merged row.
+    """
+    timed = with_record_time(exports).where(F.col("record_datetime").isNotNull())
+    last = F.max(F.struct("file_name", "line_no", "load_type", *[nan_to_null(m).alias(m) for m in MEASURES]))
+    only = timed.groupBy(*KEY).agg(last.alias("w")).join(merged, KEY, "left_anti")
+    return merged.unionByName(
+        only.select(
+            *KEY,
+            *[F.col(f"w.{c}").alias(c) for c in MERGED_VALUES],
+            F.lit("export").alias("source"),
+            F.lit(None).cast("timestamp_ntz").alias("version_at"),
+        )
+    )
+
+
 def first_arrivals(readings_with_time: DataFrame) -> DataFrame:
     """Per meter interval, the earliest-arriving row (raw values kept).
 

@@ -11,16 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.text import trimmed
-from meterflow.session import broadcast_if_small
 
 INTERVAL_SECONDS = 15 * 60
 
 
-def valid_time_rows(parsed: DataFrame) -> DataFrame:
-    """Rows whose date parsed (glitches included)."""
-    return parsed.where(F.col("record_datetime").isNotNull())
-
-
 def interval_coverage(valid: DataFrame) -> DataFrame:
     """Expected, delivered, missing and extra 15-minute intervals per meter."""
     per_interval = valid.groupBy("meter_id", "record_datetime").agg(F.count("*").alias("_copies"))
@@ -105,12 +99,12 @@ def unregistered_meters(raw: DataFrame, meters: DataFrame) -> DataFrame:
 
 
 def registry_plant_code_mismatch(meters: DataFrame, plants: DataFrame) -> DataFrame:
-    codes = broadcast_if_small(plants.select("plant_code"))
+    codes = plants.select("plant_code")
     odd = meters.join(codes, "plant_code", "left_anti").select(
         "meter_id", "plant_code", F.upper(trimmed(F.col("plant_code"))).alias("normalized_code")
     )
     matched = codes.select(F.col("plant_code").alias("normalized_code"), F.col("plant_code").alias("matched_code"))
-    return odd.join(broadcast_if_small(matched), "normalized_code", "left").select(
+    return odd.join(matched, "normalized_code", "left").select(
         "meter_id", "plant_code", "normalized_code", "matched_code"
     )
 

@@ -1,24 +1,10 @@
-"""Exact and approximate quantiles that scale to any group size.
+"""Exact and approximate quantiles.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, and a global percentile runs in a single task.  Cleaning
-needs exact medians and 0.99 quantiles over whole tables, so this module
-selects order statistics by counting instead:
-
-1. Count the non-null values of each group (a partial aggregate).
-2. A target rank ``k`` of a group larger than ``resolve_max_rows`` is
-   bracketed: a ``percentile_approx`` sketch over the rows still in the
-   bracket gives two data values around the wanted rank, one counting pass
-   gives the exact number of values below the new bracket, and the bracket
-   is accepted only if it provably still holds rank ``k``.  Each round keeps
-   roughly 1/300 of the rows, so a few rounds suffice for any size, and a hot
-   group is aggregated by many tasks like any other.
-3. The rows left in each bracket (or in each small group) are reduced to
-   (value, multiplicity) pairs and ranked with a running sum inside a window
-   whose partitions hold at most ``resolve_max_rows`` distinct values.
-
-The small bracket-state tables are checkpointed between rounds and broadcast
-only after their row count has been checked.
+aggregation buffer.  That suits groups of bounded size (``exact_quantile_by``),
+but not a whole table.  ``exact_quantile_values`` therefore selects the order
+statistics of whole columns by counting: a bounded sample suggests two values
+around the wanted rank, and an exact count shows whether the rank lies between.
 """
 
 from __future__ import annotations
@@ -26,138 +12,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.session import broadcast_if_small, cut_lineage
-
-# Groups (or brackets) with at most this many values are ranked directly.
-RESOLVE_MAX_ROWS = 2_000_000
-# Points of the approximate-quantile grid used to narrow a bracket.
-GRID_POINTS = 1000
 # Accuracy of percentile_approx (relative rank error 1 / accuracy).
 SKETCH_ACCURACY = 10_000
-MAX_ROUNDS = 8
-
-_GRID = [i / GRID_POINTS for i in range(GRID_POINTS + 1)]
-_RESERVED = {"v", "tid", "k", "n", "lo", "hi", "lo2", "hi2", "below", "below2", "size", "size2", "stuck", "bid", "value"}
-
-
-def _in_bracket(v="v", lo="lo", hi="hi"):
-    return (F.col(lo).isNull() | (F.col(v) >= F.col(lo))) & (F.col(hi).isNull() | (F.col(v) <= F.col(hi)))
-
-
-def select_ranks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    targets: DataFrame,
-    resolve_max_rows: int = RESOLVE_MAX_ROWS,
-    max_rounds: int = MAX_ROUNDS,
-) -> DataFrame:
-    """The k-th smallest value (0-based) of ``v`` for each target.
-
-    ``rows`` holds ``keys`` and a non-null orderable column ``v``.
-    ``targets`` holds ``keys``, ``tid`` (target id), ``k`` and ``n`` (the
-    number of rows of the key), with ``0 <= k < n``.
-    Returns ``keys``, ``tid``, ``value``.
-    """
-    keys = list(keys)
-    clash = set(keys) & _RESERVED
-    if clash:
-        raise ValueError(f"key columns {sorted(clash)} collide with internal column names")
-    added_key = not keys
-    if added_key:
-        rows = rows.withColumn("_grp", F.lit(0))
-        targets = targets.withColumn("_grp", F.lit(0))
-        keys = ["_grp"]
-    vtype = rows.schema["v"].dataType
-
-    state = targets.select(
-        *keys,
-        F.col("tid").cast("int").alias("tid"),
-        F.col("k").cast("long").alias("k"),
-        F.lit(None).cast(vtype).alias("lo"),
-        F.lit(None).cast(vtype).alias("hi"),
-        F.lit(0).cast("long").alias("below"),
-        F.col("n").cast("long").alias("size"),
-        F.lit(False).alias("stuck"),
-    )
-    big = state.where(F.col("size") > resolve_max_rows)
-    small = state.where(F.col("size") <= resolve_max_rows)
-
-    if big.count() > 0:
-        big = cut_lineage(big)
-        small = cut_lineage(small)
-        for _ in range(max_rounds):
-            active_cond = (~F.col("stuck")) & (F.col("size") > resolve_max_rows)
-            active = big.where(active_cond)
-            if active.count() == 0:
-                break
-            settled = big.where(~active_cond)
-            bounds = broadcast_if_small(active.select(*keys, "tid", "lo", "hi"))
-            cand = rows.join(bounds, keys).where(_in_bracket())
-            sketch = cand.groupBy(*keys, "tid").agg(
-                F.percentile_approx("v", _GRID, SKETCH_ACCURACY).alias("_sketch")
-            )
-            pos = F.floor((F.col("k") - F.col("below")) * GRID_POINTS / F.col("size"))
-            proposal = cut_lineage(
-                active.join(sketch, keys + ["tid"]).select(
-                    *keys,
-                    "tid",
-                    "k",
-                    "lo",
-                    "hi",
-                    "below",
-                    "size",
-                    F.element_at("_sketch", (F.greatest(pos - 1, F.lit(0)) + 1).cast("int")).alias("lo2"),
-                    F.element_at("_sketch", (F.least(pos + 2, F.lit(GRID_POINTS)) + 1).cast("int")).alias("hi2"),
-                )
-            )
-            new_bounds = broadcast_if_small(proposal.select(*keys, "tid", "lo2", "hi2"))
-            counts = (
-                rows.join(new_bounds, keys)
-                .where(F.col("v") <= F.col("hi2"))
-                .groupBy(*keys, "tid")
-                .agg(
-                    F.count_if(F.col("v") < F.col("lo2")).alias("below2"),
-                    F.count_if(F.col("v") >= F.col("lo2")).alias("size2"),
-                )
-            )
-            checked = proposal.join(counts, keys + ["tid"], "left").fillna(0, ["below2", "size2"])
-            ok = (
-                (F.col("below2") <= F.col("k"))
-                & (F.col("k") < F.col("below2") + F.col("size2"))
-                & (F.col("size2") < F.col("size"))
-            )
-            updated = checked.select(
-                *keys,
-                "tid",
-                "k",
-                F.when(ok, F.col("lo2")).otherwise(F.col("lo")).alias("lo"),
-                F.when(ok, F.col("hi2")).otherwise(F.col("hi")).alias("hi"),
-                F.when(ok, F.col("below2")).otherwise(F.col("below")).alias("below"),
-                F.when(ok, F.col("size2")).otherwise(F.col("size")).alias("size"),
-                (~ok).alias("stuck"),
-            )
-            big = cut_lineage(settled.unionByName(updated))
-
-    final = small.unionByName(big).withColumn(
-        "bid", F.when(F.col("lo").isNull() & F.col("hi").isNull(), F.lit(-1)).otherwise(F.col("tid"))
-    )
-    brackets = broadcast_if_small(final.select(*keys, "bid", "lo", "hi", "below").distinct())
-    cand = rows.join(brackets, keys).where(_in_bracket())
-    value_counts = cand.groupBy(*keys, "bid", "below", "v").agg(F.count("*").alias("_cnt"))
-    w = Window.partitionBy(*keys, "bid").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = value_counts.withColumn("_cum", F.sum("_cnt").over(w) + F.col("below"))
-    wanted = broadcast_if_small(final.select(*keys, "bid", "tid", "k"))
-    result = (
-        ranked.join(wanted, keys + ["bid"])
-        .where((F.col("_cum") - F.col("_cnt") <= F.col("k")) & (F.col("k") < F.col("_cum")))
-        .select(*keys, "tid", F.col("v").alias("value"))
-    )
-    if added_key:
-        result = result.drop("_grp")
-    return result
+MAX_ROUNDS = 24
 
 
 def to_long(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -172,16 +32,6 @@ def to_long(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Da
     )
 
 
-def non_null_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``by..., column_name, n``: non-null values per column (one wide aggregate)."""
-    by = list(by)
-    wide = df.groupBy(*by).agg(*[F.count(c).alias(f"_n{i}") for i, c in enumerate(columns)])
-    cells = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("n")) for i, c in enumerate(columns)])
-    )
-    return wide.select(*by, cells.alias("c")).select(*by, "c.column_name", "c.n").where(F.col("n") > 0)
-
-
 def _rank_targets(n: int, probs: Sequence[float]) -> list[tuple[int, int]]:
     out = []
     for j, p in enumerate(probs):
@@ -232,7 +82,7 @@ def select_column_ranks(
     targets: dict[str, list[tuple[int, int]]],
     counts: dict[str, int],
     sample_size: int = SAMPLE_SIZE,
-    max_rounds: int = MAX_ROUNDS * 3,
+    max_rounds: int = MAX_ROUNDS,
     seed: int = 17,
 ) -> dict[tuple[str, int], float]:
     """k-th smallest non-null value of whole columns: ``{(column, tid): value}``.
@@ -350,109 +200,13 @@ def exact_quantile_values(
     return result
 
 
-# Groups with at most this many values are ranked from one sorted list per
-# group and column; larger groups go through the bracket engine.
-SMALL_GROUP_ROWS = 200_000
+def exact_quantile_by(df: DataFrame, columns: Sequence[str], p: float, by: Sequence[str], prefix: str) -> DataFrame:
+    """``by..., <prefix><column>...``: each column's exact quantile per group, null where it has no value.
 
-
-def _quantile_from_sorted(arr: Column, p: float) -> Column:
-    n = F.size(arr)
-    h = F.lit(float(p)) * (n - 1)
-    k0 = F.floor(h)
-    frac = h - k0
-    v0 = F.element_at(arr, (k0 + 1).cast("int"))
-    v1 = F.element_at(arr, F.least(k0 + 2, n).cast("int"))
-    interp = (v0 + v1) / 2 if p == 0.5 else v0 + frac * (v1 - v0)
-    return F.when(n > 0, F.when(frac == 0, v0).otherwise(interp))
-
-
-def _small_group_quantiles(df: DataFrame, columns: Sequence[str], probs, by, names) -> DataFrame:
-    """Exact quantiles from one sorted value list per (group, column)."""
-    lists = df.groupBy(*by).agg(
-        *[F.sort_array(F.collect_list(F.col(c).cast("double"))).alias(f"_a{i}") for i, c in enumerate(columns)]
-    )
-    cells = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.size(f"_a{i}").cast("long").alias("n"),
-                    *[_quantile_from_sorted(F.col(f"_a{i}"), p).alias(nm) for p, nm in zip(probs, names)],
-                )
-                for i, c in enumerate(columns)
-            ]
-        )
-    )
-    return lists.select(*by, cells.alias("c")).select(*by, "c.*").where(F.col("n") > 0)
-
-
-def exact_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-    names: Sequence[str] | None = None,
-    resolve_max_rows: int = SMALL_GROUP_ROWS,
-) -> DataFrame:
-    """Exact quantiles of each column per group.
-
-    For sorted non-null values v[0..n-1] and probability p, h = p*(n-1) and
-    the quantile is v[floor(h)] + (h - floor(h)) * (v[floor(h)+1] - v[floor(h)]);
-    a median (p = 0.5) of an even count is the mean of the two middle values.
-    Returns ``by..., column_name, n`` and one column per probability (named by
-    ``names``, default ``q0, q1, ...``).  Groups whose column is all null give
-    no row.
-
-    Groups with at most ``resolve_max_rows`` rows are ranked from sorted
-    lists, one per group and column (one aggregate, no row explosion).  Larger
-    groups, at most total/``resolve_max_rows`` of them so their keys are a
-    bounded broadcast, go through ``select_ranks``.
+    For groups of bounded size, such as a meter with its 96 intervals a day:
+    ``percentile`` keeps a group's distinct values in one task.
     """
-    by = list(by)
-    names = list(names) if names else [f"q{i}" for i in range(len(probs))]
-    if not by:
-        whole = exact_quantiles(df.withColumn("_grp", F.lit(0)), columns, probs, ["_grp"], names, resolve_max_rows)
-        return whole.drop("_grp")
-    group_rows = df.groupBy(*by).agg(F.count("*").alias("_rows"))
-    big_keys = cut_lineage(group_rows.where(F.col("_rows") > resolve_max_rows).select(*by))
-    if big_keys.count() == 0:
-        return _small_group_quantiles(df, columns, probs, by, names)
-    big_keys = broadcast_if_small(big_keys)
-    small = _small_group_quantiles(df.join(big_keys, by, "left_anti"), columns, probs, by, names)
-    big = _big_group_quantiles(df.join(big_keys, by, "left_semi"), columns, probs, by, names, resolve_max_rows)
-    return small.unionByName(big)
-
-
-def _big_group_quantiles(df, columns, probs, by, names, resolve_max_rows) -> DataFrame:
-    keys = by + ["column_name"]
-    long = to_long(df, columns, by)
-    counts = cut_lineage(non_null_counts(df, columns, by))
-
-    target_structs = []
-    for j, p in enumerate(probs):
-        k0 = F.floor(F.lit(float(p)) * (F.col("n") - 1))
-        k1 = F.least(k0 + 1, F.col("n") - 1)
-        target_structs.append(F.struct(F.lit(2 * j).alias("tid"), k0.cast("long").alias("k")))
-        target_structs.append(F.struct(F.lit(2 * j + 1).alias("tid"), k1.cast("long").alias("k")))
-    targets = counts.select(*keys, "n", F.explode(F.array(*target_structs)).alias("t")).select(
-        *keys, "n", "t.tid", "t.k"
-    )
-    values = select_ranks(long, keys, targets, resolve_max_rows=resolve_max_rows)
-    pivoted = values.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("tid") == t, F.col("value"))).alias(f"_v{t}") for t in range(2 * len(probs))]
-    )
-    out = counts.join(pivoted, keys)
-    cols = [*keys, "n"]
-    for j, (p, name) in enumerate(zip(probs, names)):
-        h = F.lit(float(p)) * (F.col("n") - 1)
-        frac = h - F.floor(h)
-        v0, v1 = F.col(f"_v{2 * j}"), F.col(f"_v{2 * j + 1}")
-        if p == 0.5:
-            interp = (v0 + v1) / 2
-        else:
-            interp = v0 + frac * (v1 - v0)
-        cols.append(F.when(frac == 0, v0).otherwise(interp).alias(name))
-    return out.select(*cols)
+    return df.groupBy(*by).agg(*[F.percentile(F.col(c).cast("double"), float(p)).alias(f"{prefix}{c}") for c in columns])
 
 
 def approx_quantiles(

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from meterflow.operators import quality
 from meterflow.operators.cleaning import CAP_QUANTILE, CleaningParams, fill_expr
-from meterflow.operators.quantiles import approx_quantiles
+from meterflow.operators.quantiles import approx_quantiles, exact_quantile_values
 from meterflow.plans.context import ReadingsRun
 from meterflow.sources.files import read_csv_typed, write_csv, write_parquet, write_text
 
@@ -95,13 +95,11 @@ def outlier_caps(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_outlier_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opt-in sketch-based caps: rank error at most 1e-4 * n (stated bound 1e-3)."""
     run = ReadingsRun(spark, data_dir)
-    p = run.params
     cols = list(run.cols.filled)
-    filled = run.kept.select(*[fill_expr(c, p.medians[c]).alias(c) for c in cols])
+    medians = exact_quantile_values(run.kept.select(*[F.col(c).cast("double") for c in cols]), cols, [0.5])
+    filled = run.kept.select(*[fill_expr(c, medians[c][1][0]).alias(c) for c in cols])
     caps = approx_quantiles(filled, cols, [CAP_QUANTILE], names=["cap"])
-    all_cols = spark.createDataFrame([(c,) for c in cols], "column_name string")
-    caps = all_cols.join(F.broadcast(caps.select("column_name", "cap")), "column_name", "left")
-    cap_of = {r.column_name: r.cap for r in caps.collect()}
+    cap_of = dict.fromkeys(cols) | {r.column_name: r.cap for r in caps.collect()}
     above = filled.agg(
         *[F.count_if(F.col(c) > F.lit(cap_of[c]).cast("double")).alias(c) for c in cols]
     ).first()

@@ -7,7 +7,6 @@ rows, the fitted cleaning parameters and the cleaned rows.
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from meterflow.operators.cleaning import (
     normalize_names,
     parse_readings,
 )
-from meterflow.session import dataset_tag, output_dir, publish, published
+from meterflow.session import dataset_tag, output_dir, publish, published, run_dir
 from meterflow.sources.tables import input_fingerprint, read_table, table_path
 
 # Version of the rules by which rows are parsed and kept; raise it when they change.
@@ -34,15 +33,15 @@ CLEANING_RULES = 2
 class ReadingsRun:
     def __init__(self, spark: SparkSession, data_dir: str, table: str = "meter_readings"):
         self.spark = spark
-        self.run_id = uuid.uuid4().hex
         self.data_dir = data_dir
         self.table_name = table
         self.raw = normalize_names(read_table(spark, data_dir, table))
         self.cols = CleaningColumns.of(self.raw)
+        self.run_dir = run_dir(spark, data_dir)
 
     def out(self, *parts: str) -> str:
         """Output path of this run alone; no other run writes there."""
-        return output_dir(self.spark, dataset_tag(self.data_dir), "runs", self.run_id, *parts)
+        return "/".join([self.run_dir, *parts])
 
     def state(self, *parts: str) -> str:
         """Path that later runs over this data folder find again, for streams that go on."""
@@ -64,12 +63,16 @@ class ReadingsRun:
         """Rows with a parsed time, glitches included (flags dropped)."""
         return self.parsed.where(~self.parsed["_bad_ts"]).drop("_bad_ts", "_glitch")
 
+    @cached_property
+    def input_key(self) -> str:
+        """What cleaned readings depend on: the input files and the cleaning rules."""
+        files = input_fingerprint(self.spark, table_path(self.data_dir, self.table_name))
+        return f"{files}|{CLEANING_RULES}|{CAP_QUANTILE}|{','.join(self.cols.filled)}"
+
     @cached_property
     def params(self) -> CleaningParams:
         """Fitted medians and caps, reused while the input files and the cleaning rules are unchanged."""
-        spark = self.spark
-        files = input_fingerprint(spark, table_path(self.data_dir, self.table_name))
-        key = f"{files}|{CLEANING_RULES}|{CAP_QUANTILE}|{','.join(self.cols.filled)}"
+        spark, key = self.spark, self.input_key
         saved = published(spark, "cleaning_params", key)
         if saved:
             return CleaningParams.from_frame(spark.read.parquet(saved))

@@ -1,4 +1,4 @@
-"""Session helpers: output locations, checkpointing and size-checked broadcasts.
+"""Session helpers: output locations, published outputs and checkpointing.
 
 Nothing here creates a SparkSession for library users; jobs receive the
 session they run in.  Shared locations come from the session:
@@ -24,10 +24,6 @@ from pyspark.sql import functions as F
 OUTPUT_DIR_CONF = "meterflow.output.dir"
 PUBLISHED = "key string, path string, at double"
 
-# Largest number of rows a side may have to be broadcast.  Every broadcast in
-# the package goes through broadcast_if_small, which counts the side first.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def _warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
@@ -52,6 +48,11 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts if p])
 
 
+def run_dir(spark: SparkSession, data_dir: str) -> str:
+    """A new folder for the outputs of one run over ``data_dir``; no other run writes there."""
+    return output_dir(spark, dataset_tag(data_dir), "runs", uuid.uuid4().hex)
+
+
 def publish(spark: SparkSession, name: str, key: str, path: str) -> None:
     """Record that the output at ``path`` is complete and was made from what ``key`` describes.
 
@@ -80,12 +81,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint directory."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    Larger sides are left to the planner (sort-merge or shuffled hash join,
-    with AQE free to switch at runtime).
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from meterflow.operators.cleaning import normalized_name_expr
 from meterflow.schema import MEASURES, RAW_VALUE_COLUMNS
-from meterflow.session import broadcast_if_small
 
 NULL_TOKENS = ["", "NA", "nan", "NULL", "N/A"]
 
@@ -124,7 +123,7 @@ def parse_landed(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     quarantined``.
     """
     distinct = distinct_lines(lines)
-    positions = broadcast_if_small(field_positions(distinct))
+    positions = field_positions(distinct)
     data = (
         distinct.where((F.col("line_no") > 1) & (F.col("line") != ""))
         .join(positions, "file_name")

@@ -8,6 +8,7 @@ from meterflow.streaming.jobs import (
     stream_hourly_usage_by_plant,
     stream_ingest_landed_files,
     stream_merge_resends,
+    stream_overload_alerts,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "stream_hourly_usage_by_plant",
     "stream_ingest_landed_files",
     "stream_merge_resends",
+    "stream_overload_alerts",
 ]

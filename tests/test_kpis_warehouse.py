@@ -94,11 +94,10 @@ def test_top_usage_ties_take_earliest(spark, scratch):
 
     t0 = datetime(2023, 1, 1)
     rows = [(i + 1, 1, t0 + timedelta(minutes=15 * (59 - i)), 9.5, "Maximum_Load") for i in range(60)]
-    spark.createDataFrame(
+    table = spark.createDataFrame(
         rows, "id bigint, meter_id bigint, record_datetime timestamp_ntz, usage_kwh double, load_type string"
-    ).select("id", "meter_id", "record_datetime", F.col("usage_kwh").cast("decimal(10,4)").alias("usage_kwh"),
-             "load_type").createOrReplaceTempView("cleaned_energy")
-    got = spark.sql(TOP_USAGE_INTERVALS_SQL.format(k=50)).collect()
+    ).withColumn("usage_kwh", F.col("usage_kwh").cast("decimal(10,4)"))
+    got = spark.sql(TOP_USAGE_INTERVALS_SQL, k=50, cleaned_energy=table).collect()
     assert [r.rank for r in got] == list(range(1, 51))
     assert got[0].record_datetime == t0 and got[-1].record_datetime == t0 + timedelta(minutes=15 * 49)
 

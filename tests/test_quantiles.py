@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from meterflow.operators.quantiles import approx_quantiles, exact_quantiles, select_ranks
+from meterflow.operators.quantiles import approx_quantiles, exact_quantile_by, exact_quantile_values
 
 
 def brute_quantile(values, p):
@@ -26,13 +26,12 @@ def brute_quantile(values, p):
 
 def test_fixture_values(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
-    row = exact_quantiles(df, ["x"], [0.5, 0.99], names=["m", "c"]).first()
-    assert row.n == 4 and row.m == 2.5 and row.c == pytest.approx(9.79)
+    n, (median, cap) = exact_quantile_values(df, ["x"], [0.5, 0.99])["x"]
+    assert n == 4 and median == 2.5 and cap == pytest.approx(9.79)
 
 
-@pytest.mark.parametrize("resolve_max_rows", [7, 10_000_000])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_engine_matches_brute_force(spark, resolve_max_rows, seed):
+def test_grouped_quantiles_match_brute_force(spark, seed):
     rnd = random.Random(seed)
     rows = []
     for g in range(3):
@@ -42,28 +41,13 @@ def test_engine_matches_brute_force(spark, resolve_max_rows, seed):
             v = rnd.choice([None, 0.0, 0.0, 5.5, rnd.randint(0, 50) / 4, rnd.gauss(10, 3)])
             rows.append((g, v, rnd.randint(-3, 3) * 1.0))
     df = spark.createDataFrame(rows, "g int, a double, b double")
-    probs = [0.0, 0.25, 0.5, 0.99, 1.0]
-    got = exact_quantiles(df, ["a", "b"], probs, by=["g"], resolve_max_rows=resolve_max_rows).collect()
-    got = {(r.g, r.column_name): r for r in got}
-    for g in range(3):
-        for col, idx in (("a", 1), ("b", 2)):
-            vals = [r[idx] for r in rows if r[0] == g and r[idx] is not None]
-            if not vals:
-                assert (g, col) not in got
-                continue
-            r = got[(g, col)]
-            assert r.n == len(vals)
-            for i, p in enumerate(probs):
-                assert r[f"q{i}"] == brute_quantile(vals, p), (g, col, p)
-
-
-def test_select_ranks_long_values_with_ties(spark):
-    vals = [5, 5, 5, 1, 9, 9, 2, 7, 7, 7, 7, 3]
-    df = spark.createDataFrame([(v,) for v in vals], "v long")
-    n = len(vals)
-    targets = spark.createDataFrame([(k, k, n) for k in range(n)], "tid int, k bigint, n bigint")
-    got = {r.tid: r.value for r in select_ranks(df, [], targets, resolve_max_rows=3).collect()}
-    assert [got[k] for k in range(n)] == sorted(vals)
+    for p in [0.0, 0.25, 0.5, 0.99, 1.0]:
+        got = {r.g: r for r in exact_quantile_by(df, ["a", "b"], p, ["g"], "q_").collect()}
+        for g in range(3):
+            for col, idx in (("a", 1), ("b", 2)):
+                vals = [r[idx] for r in rows if r[0] == g and r[idx] is not None]
+                want = pytest.approx(brute_quantile(vals, p), rel=1e-14, abs=1e-14) if vals else None
+                assert got[g][f"q_{col}"] == want, (g, col, p)
 
 
 def test_approx_quantiles_rank_error(spark):
@@ -80,8 +64,6 @@ def test_approx_quantiles_rank_error(spark):
 
 @pytest.mark.parametrize("sample_size", [50, 10_000_000])
 def test_whole_column_path_matches_brute_force(spark, sample_size):
-    from meterflow.operators.quantiles import exact_quantile_values
-
     rnd = random.Random(11)
     rows = [(rnd.choice([None, 1.0, rnd.gauss(20, 5), rnd.randint(0, 9) * 1.0]), float(i % 13)) for i in range(3000)]
     df = spark.createDataFrame(rows, "a double, b double")
