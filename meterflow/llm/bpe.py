@@ -75,18 +75,34 @@ class Tables:
         self.spelled = np.full(max(self.bytes_of) + 1, b"", object)
         self.spelled[list(self.bytes_of)] = list(self.bytes_of.values())
         self.ids = tokens
-        # Tokens that merging can reach; others never end an encoding.
-        self.reachable = {token: i for token, i in tokens.items() if self.merged(token) == [i]}
+        # The two tokens that join last in each token, and the rank of that merge;
+        # single bytes have none.  Tokens that merging can't reach are missing,
+        # as they never end an encoding.
+        self.halves: dict[int, tuple[int, int]] = {}
+        self.rank: dict[int, int] = {}
+        self.reachable: dict[bytes, int] = {}
+        # Tokens with a merge that comes no later than those of its two halves.
+        self.unordered: set[int] = set()
+        for token, i in sorted(tokens.items(), key=lambda item: len(item[0])):
+            halves = tuple(self.merged(token, 2))
+            if len(token) > 1 and halves not in self.merges:
+                continue
+            self.reachable[token] = i
+            self.rank[i] = self.merges.get(halves, -1)
+            if len(token) > 1:
+                self.halves[i] = halves
+                if self.rank[i] <= max(self.rank[half] for half in halves) or not self.unordered.isdisjoint(halves):
+                    self.unordered.add(i)
         self.longest = max(map(len, self.reachable))
         self.splits = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
         self.fits: dict[tuple[int, int], bool] = {}
         self.words: dict[str | int, bytes] = {}
         self.earlier: dict[str | int, bytes] = {}
 
-    def merged(self, word: bytes) -> list[int]:
-        """Encoding by the definition: join the pair of lowest rank until none is left."""
+    def merged(self, word: bytes, fewest: int = 1) -> list[int]:
+        """Encoding by the definition: join the pair of lowest rank until none, or ``fewest`` tokens, are left."""
         parts = [self.ids[word[i : i + 1]] for i in range(len(word))]
-        while len(parts) > 1:
+        while len(parts) > fewest:
             ranks = [self.merges.get(pair, len(self.merges)) for pair in zip(parts, parts[1:])]
             best = min(ranks)
             if best == len(self.merges):
@@ -101,17 +117,39 @@ class Tables:
         if found is None:
             if len(self.fits) > REMEMBERED:
                 self.fits.clear()
-            found = self.merged(self.bytes_of[left] + self.bytes_of[right]) == [left, right]
+            if left in self.unordered or right in self.unordered:
+                found = self.merged(self.bytes_of[left] + self.bytes_of[right]) == [left, right]
+            else:
+                found = self.apart(left, right)
             self.fits[left, right] = found
         return found
 
+    def apart(self, left: int, right: int) -> bool:
+        """``fit`` for tokens whose merges come in order of rank, without merging anew.
+
+        Takes the merges of both tokens back, the latest first.  The tokens
+        that then touch would have joined if their merge ranks before the one
+        just taken back; of equal merges the one further left goes first.
+        """
+        before = len(self.merges)
+        while self.merges.get((left, right), before) >= before:
+            if self.rank[left] > self.rank[right]:
+                before = self.rank[left]
+                left = self.halves[left][1]
+            elif right in self.halves:
+                before = self.rank[right] + 1
+                right = self.halves[right][0]
+            else:
+                return True
+        return False
+
     def last_token(self, word: bytes, end: int, last: list[int]) -> int:
         """The token that ends the encoding of ``word[:end]``; ``last`` has those of its shorter prefixes.
 
         It is the one suffix in the vocabulary that stays apart from the token
         that ends the encoding of what comes before it.
         """
-        for start in range(max(0, end - self.longest), end):
+        for start in range(end - 1, max(0, end - self.longest) - 1, -1):
             token = self.reachable.get(word[start:end])
             if token is not None and (start == 0 or self.fit(last[start - 1], token)):
                 return token
