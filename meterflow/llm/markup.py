@@ -22,6 +22,8 @@ SKIPPED_NAMES = frozenset(
     "footer cookie cookies consent notice notices popup modal newsletter subscribe share sharing social related comment "
     "comments disqus respond complementary contentinfo search login signup".split()
 )
+# Elements that mark an article.
+ARTICLES = ("article", "main")
 # Elements without content, which never close.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that don't begin a new block.
@@ -33,19 +35,26 @@ WINDOW = 3
 
 
 class _Blocks(HTMLParser):
-    """Splits a page into blocks of text; blocks of skipped elements stay, as empty ones."""
+    """Splits a page into blocks of text, each with the element that holds it; text of skipped elements leaves empty blocks."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[str] = []
+        # Element 0 is the page itself; parents come before their children.
+        self.tags, self.parents, self.skipped = ["body"], [0], [False]
+        self.blocks: list[tuple[str, int]] = []
         self.parts: list[str] = []
-        self.open: list[tuple[str, bool]] = []
+        self.part_of: int | None = None
+        self.open = [0]
         self.in_article = 0
 
     def end_block(self) -> None:
-        if self.parts:
-            self.blocks.append(" ".join("".join(self.parts).split()))
-            self.parts = []
+        if self.part_of is not None:
+            self.blocks.append((" ".join("".join(self.parts).split()), self.part_of))
+        self.parts, self.part_of = [], None
+
+    def close_from(self, at: int) -> None:
+        self.in_article -= sum(self.tags[element] in ARTICLES for element in self.open[at:])
+        del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -58,36 +67,67 @@ class _Blocks(HTMLParser):
             if name in ("class", "id", "role") and value
             for word in value.lower().replace("-", " ").replace("_", " ").split()
         }
-        page_part = tag not in ("html", "body", "article", "main")
+        page_part = tag not in ("html", "body", *ARTICLES)
         skipped = tag in SKIPPED or (page_part and bool(words & SKIPPED_NAMES)) or (tag == "header" and not self.in_article)
-        self.in_article += tag in ("article", "main")
-        self.open.append((tag, skipped or (bool(self.open) and self.open[-1][1])))
+        self.in_article += tag in ARTICLES
+        self.tags.append(tag)
+        self.parents.append(self.open[-1])
+        self.skipped.append(skipped or self.skipped[self.open[-1]])
+        self.open.append(len(self.tags) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                self.in_article -= sum(name in ("article", "main") for name, _ in self.open[at:])
-                del self.open[at:]
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.tags[self.open[at]] == tag:
+                self.close_from(at)
                 break
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][1]:
-            if not data.isspace():
-                self.end_block()
-                self.blocks.append("")
-        else:
+        element = self.open[-1]
+        if not self.skipped[element]:
+            if self.part_of is None and not data.isspace():
+                self.part_of = element
             self.parts.append(data)
+        elif not data.isspace():
+            self.end_block()
+            self.blocks.append(("", element))
+
 
+def article_elements(tags: list[str], parents: list[int], blocks: list[tuple[str, int]]) -> list[bool]:
+    """Which elements belong to the article.
 
-def text_blocks(html: str) -> list[str]:
-    """The page's blocks in order; what is no content leaves empty blocks in its place."""
+    That is what the page marks as one, if it holds most of the text; else the
+    innermost division that holds nearly all of it.
+    """
+    sizes = [0] * len(tags)
+    for text, element in blocks:
+        sizes[element] += len(text)
+    inside = [tag in ARTICLES for tag in tags]
+    for element in range(1, len(tags)):
+        inside[element] |= inside[parents[element]]
+    marked = sum(size for size, within in zip(sizes, inside) if within)
+    for element in range(len(tags) - 1, 0, -1):
+        sizes[parents[element]] += sizes[element]
+    if 2 * marked <= sizes[0]:
+        top = max(i for i, tag in enumerate(tags) if tag in ("body", "div") and 10 * sizes[i] >= 9 * sizes[0])
+        inside = [element == top for element in range(len(tags))]
+        for element in range(top + 1, len(tags)):
+            inside[element] = inside[parents[element]]
+    return inside
+
+
+def text_blocks(html: str) -> list[tuple[str, bool]]:
+    """The page's blocks in order, and whether each is the article's.
+
+    What is no content leaves empty blocks in its place, but none inside the article.
+    """
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    inside = article_elements(parser.tags, parser.parents, parser.blocks)
+    return [(text, inside[element]) for text, element in parser.blocks if text or not inside[element]]
 
 
 def text_spans(lengths: np.ndarray, window: int = WINDOW) -> list[tuple[int, int]]:
@@ -103,14 +143,11 @@ def text_spans(lengths: np.ndarray, window: int = WINDOW) -> list[tuple[int, int
 
 
 def main_text(html: str, window: int = WINDOW) -> str:
-    """The main text of a page: the blocks of its longest span of text, joined by spaces."""
+    """The main text of a page: the blocks of all spans of text that hold a part of the article, joined by spaces."""
     blocks = text_blocks(html)
-    lengths = np.array([len(block) for block in blocks], np.int64)
-    spans = text_spans(lengths, window)
-    if not spans:
-        return ""
-    start, end = max(spans, key=lambda span: lengths[span[0] : span[1]].sum())
-    return " ".join(block for block in blocks[start:end] if block)
+    spans = text_spans(np.array([len(text) for text, _ in blocks], np.int64), window)
+    found = [blocks[start:end] for start, end in spans if any(inside for _, inside in blocks[start:end])]
+    return " ".join(text for span in found for text, _ in span if text)
 
 
 def extract_main_text(pages: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -118,7 +155,6 @@ def extract_main_text(pages: DataFrame, window: int = WINDOW) -> DataFrame:
 
     A null or empty page gives an empty text, and so does a page with nothing
     but menus, notices and the like.  Broken markup is read as far as it goes.
-    Of spans of equal length the first one counts.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
