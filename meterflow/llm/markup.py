@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -14,9 +15,9 @@ from meterflow.llm.common import ROWS_AT_ONCE
 
 # Elements whose text is never part of an article.
 SKIPPED = frozenset(
-    "script style noscript template head nav footer aside form button select textarea iframe object svg dialog menu".split()
+    "script style noscript template head title nav footer aside form button select textarea iframe object svg dialog menu".split()
 )
-# Words of class, id and role attributes that mark such parts of a page.
+# Words of class, id and role attributes that mark such parts of a page, unless the article lies in them.
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement banner sponsored promo menu nav navbar navigation breadcrumb breadcrumbs sidebar "
     "footer cookie cookies consent notice notices popup modal newsletter subscribe share sharing social related comment "
@@ -31,20 +32,52 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr".split()
 )
+# Elements that HTML lets a page leave open: those that a new element closes, and those beyond which it closes none.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 "
+    "h5 h6 header hgroup hr li listing main menu nav ol p pre search section summary ul".split()
+)
+PARAGRAPH_LIMITS = frozenset("button caption object table td template th".split())
+TABLE = frozenset(["table"])
+ENDS = {
+    "li": (frozenset(["li"]), frozenset("menu ol table ul".split())),
+    **dict.fromkeys(("dd", "dt"), (frozenset(["dd", "dt"]), frozenset(["dl", "table"]))),
+    **dict.fromkeys(("td", "th"), (frozenset(["td", "th"]), TABLE)),
+    "tr": (frozenset(["caption", "colgroup", "tr"]), TABLE),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), (frozenset("caption colgroup tbody tfoot thead tr".split()), TABLE)),
+}
+# How sure it is that an element is no content: its kind says so, a whole name does, or only a part of a name.
+CONTENT, PARTLY_NAMED, NAMED, NEVER = range(4)
 WINDOW = 3
 
 
+def named_like_furniture(attrs: list[tuple[str, str | None]]) -> int:
+    """NAMED if a class, id or role has only words of SKIPPED_NAMES, PARTLY_NAMED if one has such a word among others."""
+    found = CONTENT
+    for attribute, value in attrs:
+        if attribute in ("class", "id", "role") and value:
+            for name in value.lower().split():
+                known = [word in SKIPPED_NAMES for word in name.replace("_", "-").split("-") if word]
+                if any(known):
+                    found = max(found, NAMED if all(known) else PARTLY_NAMED)
+    return found
+
+
 class _Blocks(HTMLParser):
-    """Splits a page into blocks of text, each with the element that holds it; text of skipped elements leaves empty blocks."""
+    """Splits a page into blocks of text, each with the element that holds it; text that is never content leaves empty blocks."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         # Element 0 is the page itself; parents come before their children.
-        self.tags, self.parents, self.skipped = ["body"], [0], [False]
+        self.tags, self.parents, self.doubts = ["body"], [0], [CONTENT]
+        # The innermost element around each that may be no content, itself included.
+        self.doubtful = [0]
         self.blocks: list[tuple[str, int]] = []
         self.parts: list[str] = []
         self.part_of: int | None = None
         self.open = [0]
+        self.counts: Counter[str] = Counter()
         self.in_article = 0
 
     def end_block(self) -> None:
@@ -53,45 +86,111 @@ class _Blocks(HTMLParser):
         self.parts, self.part_of = [], None
 
     def close_from(self, at: int) -> None:
-        self.in_article -= sum(self.tags[element] in ARTICLES for element in self.open[at:])
+        closed = [self.tags[element] for element in self.open[at:]]
+        self.counts.subtract(closed)
+        self.in_article -= sum(tag in ARTICLES for tag in closed)
         del self.open[at:]
 
+    def close_open(self, tags: frozenset[str], limits: frozenset[str]) -> None:
+        """Close the outermost open element of ``tags`` that no element of ``limits`` separates from here."""
+        if not any(self.counts[tag] > 0 for tag in tags):
+            return
+        found = None
+        for at in range(len(self.open) - 1, 0, -1):
+            tag = self.tags[self.open[at]]
+            if tag in limits:
+                break
+            if tag in tags:
+                found = at
+        if found is not None:
+            self.close_from(found)
+
+    def close_left_open(self, tag: str) -> None:
+        """Close what HTML closes before a new element of this kind."""
+        if tag == "body" or (tag not in HEAD_PARTS and self.tags[self.open[-1]] == "head"):
+            self.close_open(frozenset(["head"]), frozenset())
+        if tag in ENDS_PARAGRAPH:
+            self.close_open(frozenset("p"), PARAGRAPH_LIMITS)
+        if tag in ENDS:
+            self.close_open(*ENDS[tag])
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+        self.close_left_open(tag)
         if tag in VOID:
             return
-        words = {
-            word
-            for name, value in attrs
-            if name in ("class", "id", "role") and value
-            for word in value.lower().replace("-", " ").replace("_", " ").split()
-        }
-        page_part = tag not in ("html", "body", *ARTICLES)
-        skipped = tag in SKIPPED or (page_part and bool(words & SKIPPED_NAMES)) or (tag == "header" and not self.in_article)
-        self.in_article += tag in ARTICLES
+        parent = self.open[-1]
+        if self.doubts[parent] == NEVER or tag in SKIPPED or (tag == "header" and not self.in_article):
+            doubt = NEVER
+        else:
+            doubt = CONTENT if tag in ("html", "body", *ARTICLES) else named_like_furniture(attrs)
+        element = len(self.tags)
         self.tags.append(tag)
-        self.parents.append(self.open[-1])
-        self.skipped.append(skipped or self.skipped[self.open[-1]])
-        self.open.append(len(self.tags) - 1)
+        self.parents.append(parent)
+        self.doubts.append(doubt)
+        self.doubtful.append(element if doubt else self.doubtful[parent])
+        self.open.append(element)
+        self.counts[tag] += 1
+        self.in_article += tag in ARTICLES
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.tags[self.open[at]] == tag:
-                self.close_from(at)
-                break
+        if self.counts[tag] > 0:
+            self.close_from(next(at for at in range(len(self.open) - 1, 0, -1) if self.tags[self.open[at]] == tag))
 
     def handle_data(self, data: str) -> None:
-        element = self.open[-1]
-        if not self.skipped[element]:
-            if self.part_of is None and not data.isspace():
-                self.part_of = element
+        if data.isspace():
             self.parts.append(data)
-        elif not data.isspace():
+            return
+        if self.tags[self.open[-1]] == "head":
+            self.close_from(len(self.open) - 1)
+        element = self.open[-1]
+        if self.doubts[element] == NEVER:
             self.end_block()
             self.blocks.append(("", element))
+            return
+        if self.part_of is not None and self.doubtful[element] != self.doubtful[self.part_of]:
+            self.end_block()
+        if self.part_of is None:
+            self.part_of = element
+        self.parts.append(data)
+
+
+def text_sizes(parents: list[int], blocks: list[tuple[str, int]], counts: list[bool]) -> list[int]:
+    """Length of the text in each element, without that of elements that don't count."""
+    sizes = [0] * len(parents)
+    for text, element in blocks:
+        sizes[element] += len(text)
+    for element in range(len(parents) - 1, 0, -1):
+        sizes[element] *= counts[element]
+        sizes[parents[element]] += sizes[element]
+    return sizes
+
+
+def content_elements(tags: list[str], parents: list[int], doubts: list[int], blocks: list[tuple[str, int]]) -> list[bool]:
+    """Which elements are content.
+
+    An element named like a menu, an advert or the like is none, unless it
+    holds the article.  One that has such a word only as a part of a name may
+    also be a wrapper, and is content if it holds most of the page's text.
+    """
+    sizes = text_sizes(parents, blocks, [True] * len(tags))
+    depths = [0] * len(tags)
+    for element in range(1, len(tags)):
+        depths[element] = depths[parents[element]] + (doubts[element] > CONTENT)
+    # Comments and teasers may be marked as articles too, but lie deeper in such elements or are shorter.
+    articles = [element for element, tag in enumerate(tags) if tag in ARTICLES and sizes[element]]
+    around = min(articles, key=lambda element: (depths[element], -sizes[element]), default=0)
+    plain = text_sizes(parents, blocks, [doubt < NAMED for doubt in doubts])
+    content = [doubt == CONTENT or (doubt == PARTLY_NAMED and 2 * size > plain[0]) for doubt, size in zip(doubts, plain)]
+    while around:
+        content[around] = True
+        around = parents[around]
+    for element in range(1, len(tags)):
+        content[element] &= content[parents[element]]
+    return content
 
 
 def article_elements(tags: list[str], parents: list[int], blocks: list[tuple[str, int]]) -> list[bool]:
@@ -126,8 +225,10 @@ def text_blocks(html: str) -> list[tuple[str, bool]]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    inside = article_elements(parser.tags, parser.parents, parser.blocks)
-    return [(text, inside[element]) for text, element in parser.blocks if text or not inside[element]]
+    content = content_elements(parser.tags, parser.parents, parser.doubts, parser.blocks)
+    blocks = [(text if content[element] else "", element) for text, element in parser.blocks]
+    inside = article_elements(parser.tags, parser.parents, blocks)
+    return [(text, inside[element]) for text, element in blocks if text or not inside[element]]
 
 
 def text_spans(lengths: np.ndarray, window: int = WINDOW) -> list[tuple[int, int]]:
