@@ -8,14 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def matches(text: Column, pattern: str, group: int = 0) -> Column:
+def matches(text: Column, pattern: str | Column, group: int = 0) -> Column:
     """All leftmost matches that don't overlap, as array<struct<start, end, value>>.
 
     ``start`` and ``end`` count code points, end exclusive; ``value`` is the
-    given group.  The pieces between the matches give the positions.
+    given group.  The pieces between the matches give the positions.  A column
+    as pattern gives each text its own.
     """
-    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    value = whole if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    whole = F.regexp_extract_all(text, pattern, F.lit(0))
+    value = whole if group == 0 else F.regexp_extract_all(text, pattern, F.lit(group))
     found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value"))
     nothing = F.struct(
         F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, end: int, value: string>>)").alias("spans")
@@ -29,7 +31,7 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
 
     # The last piece has no match after it.
     steps = F.slice(found, F.lit(1), F.size(whole))
-    return F.when(text.rlike(pattern), F.aggregate(steps, nothing, add, lambda done: done["spans"])).otherwise(
+    return F.when(F.rlike(text, pattern), F.aggregate(steps, nothing, add, lambda done: done["spans"])).otherwise(
         nothing["spans"]
     )
 

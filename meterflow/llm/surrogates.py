@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from meterflow.llm.common import written
 from meterflow.llm.spans import matches, replaced
 
-# A name is a capitalised word after a title, or after a title and another name.
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Señor|Señora|Sr|Sra|Господин|Госпожа"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "address": r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}]|\.\d)",
     "card": r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\p{L}\p{N}])",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\p{L}\p{N}])",
-    "name": rf"\p{{Lu}}(?<=(?<!\p{{L}})(?:{TITLES})\.? (?:\p{{Lu}}\p{{Ll}}{{1,20}} )?\p{{Lu}})\p{{Ll}}+",
+    # In groups, without separators, or in pairs.
+    "phone": r"(?<![\p{L}\p{N}])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}"
+    r"|\+\d{1,3}[ .-]?\d{6,12}|0[1-9]\d{8,9}|(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?\d|0\d)(?:[ .-]\d{2}){4})(?![\p{L}\p{N}])",
 }
-ANY = "|".join(PATTERNS.values())
+NUMBERS = "|".join(PATTERNS.values())
+# A word of a name, and up to five of them after one title or several; initials and particles may stand between.
+NAME = rf"(?<!\p{{L}})(?!(?:{TITLES})(?!\p{{L}}))\p{{Lu}}(?:['’]\p{{Lu}})?[\p{{L}}\p{{M}}]+"
+BETWEEN = r"\p{Lu}\.?|v[ao]n der|van den?|de la|v[ao]n|de|del|di|da|dos|du|ter|ten|bin|ibn"
+TITLED = rf"(?<!\p{{L}})(?:(?:{TITLES})(?:\.\s{{0,2}}|\s{{1,2}}))+((?:(?:{NAME}|{BETWEEN})[ \u00A0-]){{0,4}}{NAME})"
 # Characters change within their row: digits, and vowels and consonants by script.
 ALPHABETS = (
     "0123456789",
@@ -38,9 +42,24 @@ def entity_key(kind: Column, value: Column) -> Column:
     return F.when(kind == "address", F.array_join(numbers, "")).otherwise(F.lower(F.regexp_replace(value, r"[^\p{L}\p{N}]", "")))
 
 
+def personal_data(text: Column) -> Column:
+    """A pattern for all personal data in a text: numbers and the like, and its names wherever they stand.
+
+    Names are known by a title, which they need only once in a text.  They are
+    also found in capitals and before a genitive or plural s.
+    """
+    titled = F.regexp_extract_all(text, F.lit(TITLED), F.lit(1))
+    words = F.flatten(F.transform(titled, lambda name: F.regexp_extract_all(name, F.lit(NAME), F.lit(0))))
+    # In falling order, a name stands before those that it begins with.
+    names = F.sort_array(F.array_distinct(F.concat(words, F.transform(words, F.upper))), asc=False)
+    listed = F.regexp_replace(F.array_join(names, "|"), "['’]", "['’]")
+    anywhere = F.concat(F.lit(rf"{NUMBERS}|(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:"), listed, F.lit(r")(?=s?(?!\p{L}))"))
+    return F.when(F.size(names) > 0, anywhere).otherwise(NUMBERS)
+
+
 def entity_kind(value: Column) -> Column:
     """The first kind whose pattern the value has; a value without its context is a name."""
-    kinds = [F.when(value.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items() if kind != "name"]
+    kinds = [F.when(value.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items()]
     return F.coalesce(*kinds, F.lit("name"))
 
 
@@ -124,7 +143,7 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """All documents and columns, with personal data in ``text`` exchanged, and ``n_replaced`` (int).
 
     E-mail addresses, network addresses, card and phone numbers, and names
-    after a title get surrogates of the same kind, script and format.  One
+    that follow a title somewhere in the text get surrogates of the same kind, script and format.  One
     entity has one surrogate in all documents, however it is written, and two
     entities never share one.  The surrogates depend on ``secret``: who lacks
     it cannot draw them again.
@@ -132,11 +151,11 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     Texts without personal data, and null texts, stay as they are.  An input
     column ``n_replaced`` is replaced.
     """
-    found = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    found = F.coalesce(F.col("text").rlike(f"{NUMBERS}|{TITLED}"), F.lit(False))
     columns = [name for name in docs.columns if name.lower() != "n_replaced"]
     marked = written(
-        docs.where(found).select(
-            F.struct(*columns).alias("row"), matches(F.col("text"), ANY).alias("spans"), F.monotonically_increasing_id().alias("uid")
+        docs.where(found).select(F.struct(*columns).alias("row"), "text", personal_data(F.col("text")).alias("pattern")).select(
+            "row", matches(F.col("text"), F.col("pattern")).alias("spans"), F.monotonically_increasing_id().alias("uid")
         ),
         "texts-with-personal-data",
     )
