@@ -13,10 +13,11 @@ from meterflow.llm.common import ROWS_AT_ONCE, texts
 
 BASE_WINDOW = 8
 # Shortest repeat that counts, in words; largest share of a text that repeats
-# may cover; and longest single repeat, in words.
+# may cover; and longest single repeat, in words.  Both are stricter than the
+# base rule, which allows 30 % in repeated windows, however long the passage.
 MIN_REPEAT = 6
-MAX_COVERED = 0.5
-MAX_REPEAT = 200
+MAX_COVERED = 0.25
+MAX_REPEAT = 50
 SYMBOLS = b"#*$%&|<>"
 # Words whose suffixes are sorted together: short texts share one array.
 WORDS_AT_ONCE = 200_000
