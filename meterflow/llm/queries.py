@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe, credentials, language, markup, mixing, neighbours, repetition, simhash, surrogates, toxicity
+from meterflow.llm import (
+    bpe,
+    collocations,
+    credentials,
+    language,
+    markup,
+    mixing,
+    neighbours,
+    packing,
+    repetition,
+    simhash,
+    surrogates,
+    toxicity,
+    whitening,
+)
+from meterflow.llm.common import written
 from meterflow.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -15,9 +31,13 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SURROGATE_SECRET_CONF = "meterflow.llm.surrogate.secret"
 
 
-def tokenizer(folder: str | None = None) -> bpe.Tokenizer:
+def tokenizer_file(folder: str | None = None) -> str:
     """The byte-level tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return bpe.Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def tokenizer(folder: str | None = None) -> bpe.Tokenizer:
+    return bpe.Tokenizer.from_file(tokenizer_file(folder))
 
 
 def held_out(parts: int, part: int) -> Column:
@@ -99,3 +119,51 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(listed(known), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document stands in the training sequences that hold all of them."""
+    vocabulary = packing.RankedVocabulary.from_file(tokenizer_file())
+    pieces = packing.document_pieces(read_table(spark, sf_dir, "documents"), vocabulary)
+    # The ids stay behind: only their checksum goes through the shuffle.
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32")))
+
+
+WHITENED_COMPONENTS = 8
+WHITENED_ROW = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's coordinates along the first principal components, scaled to variance one.
+
+    Vectors are taken as whole numbers of 1/1024, so that sums over them are exact.
+    """
+    vector = F.col("embedding").cast("array<double>")
+    finite = F.forall(vector, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(math.inf)))
+    steps = F.transform(vector, lambda c: F.floor(c * 1024) + 100_000)
+    rows = read_table(spark, sf_dir, "embeddings").where(finite & (F.size("embedding") > 0)).select("vec_id", steps.alias("steps"))
+    numbers = F.col("steps").cast("array<double>")
+    model = whitening.fit_whitening(rows.select(numbers))
+    if model is None:
+        return spark.createDataFrame([], WHITENED_ROW)
+    count = min(WHITENED_COMPONENTS, len(model.variances))
+    sums = F.array(*[F.lit(int(total)) for total in model.sums])
+    from_mean = F.zip_with("steps", sums, lambda x, total: F.lit(model.rows) * x - total)
+    deviation = F.aggregate(from_mean, F.lit(0).cast("long"), lambda found, x: found + x * x)
+    turned = written(rows.select("vec_id", deviation.alias("deviation"), model.whitened(numbers, count).alias("whitened")), "whitened")
+    error = whitening.identity_error(turned, "whitened", count)
+    explained = F.array(*[F.lit(None if math.isnan(share) else float(share)).cast("double") for share in model.explained[:count]])
+    return turned.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return collocations.collocations(read_table(spark, sf_dir, "documents"))
