@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,9 @@ LEAST_COUNT = 100
 BREAK = b"\xff"
 SEPARATORS = b".,;:!?\n\v\f\r"
 WORDS = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else BREAK[0] if b in SEPARATORS else b for b in range(256))
-# Words that a task numbers and counts together.
-BLOCK_WORDS = 1_500_000
+# Words that a task holds while it numbers them; and counts that it sends on at a time.
+BLOCK_WORDS = 1_000_000
+COUNTS_AT_ONCE = 50_000
 # Ids to a tile's side, at least; a tile is counted in an array with a cell for each pair.
 TILE = 1_024
 TILES = 256
@@ -31,6 +32,9 @@ TILES = 256
 FILTER_BITS = 64
 MOST_FILTER_BITS = 1 << 30
 BITMAP_BITS = 1 << 15
+# A block fills a Parquet page of its own.  By default a page takes at least 100 rows,
+# which readers would have to hold, unpacked, all at once.
+SHORT_PAGES = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 
 
 class _Ids(dict):
@@ -45,41 +49,35 @@ def text_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """(lang, words array<string>, ids binary, n_words): texts of one language as 32-bit ids, the most frequent word first.
 
     A-Z are lower-cased; the id -1 ends a piece.  Null texts have no words, a
-    null ``lang`` becomes ``und``.  A block holds about ``block_words`` words,
-    or one text that has more.
+    null ``lang`` becomes ``und``.  A task closes its largest block when all that
+    it holds come to ``block_words`` words.
     """
 
+    def block(lang: str, ids: _Ids, parts: list[np.ndarray]) -> pa.RecordBatch:
+        found = np.concatenate(parts)
+        order = np.argsort(-np.bincount(found, minlength=len(ids))[1:], kind="stable") + 1
+        rank = np.full(len(ids), -1, np.int32)
+        rank[order] = np.arange(len(order))
+        words = pa.array(ids, pa.binary()).take(pa.array(order)).cast(pa.string())
+        listed = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
+        columns = [pa.array([lang]), listed, pa.array([rank[found].tobytes()]), pa.array([np.count_nonzero(found)])]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "words", "ids", "n_words"])
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, tuple[_Ids, list[np.ndarray]]] = {}
-        size = 0
-
-        def blocks() -> Iterator[pa.RecordBatch]:
-            for lang, (ids, parts) in waiting.items():
-                found = np.concatenate(parts)
-                order = np.argsort(-np.bincount(found, minlength=len(ids))[1:], kind="stable") + 1
-                rank = np.full(len(ids), -1, np.int32)
-                rank[order] = np.arange(len(order))
-                words = pa.array(ids, pa.binary()).take(pa.array(order)).cast(pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([lang]),
-                        pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
-                        pa.array([rank[found].tobytes()]),
-                        pa.array([np.count_nonzero(found)]),
-                    ],
-                    ["lang", "words", "ids", "n_words"],
-                )
-
+        sizes: Counter[str] = Counter()
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = text.as_py().translate(WORDS).replace(BREAK, b" %b " % BREAK).split()
                 ids, parts = waiting.setdefault(lang, (_Ids({BREAK: 0}), []))
                 parts.append(np.fromiter(map(ids.__getitem__, [*words, BREAK]), np.int32, len(words) + 1))
-                size += len(words) + 1
-                if size >= block_words:
-                    yield from blocks()
-                    waiting, size = {}, 0
-        yield from blocks()
+                sizes[lang] += len(words) + 1
+                if sizes.total() >= block_words:
+                    largest = max(sizes, key=sizes.get)
+                    yield block(largest, *waiting.pop(largest))
+                    del sizes[largest]
+        for lang, held in waiting.items():
+            yield block(lang, *held)
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
     return docs.where("text IS NOT NULL").select(lang, F.col("text").cast("binary").alias("text")).mapInArrow(
@@ -162,15 +160,17 @@ class Phrases:
     ids: np.ndarray
     counts: np.ndarray
     codes: np.ndarray
-    texts: pa.Array
-    last_words: pa.Array
+    # The phrases spelled out, and their last words; None where only the codes are wanted.
+    texts: pa.Array | None
+    last_words: pa.Array | None
 
     @classmethod
-    def single_words(cls, lang: str, words: pa.Array, ids: np.ndarray) -> Phrases:
+    def single_words(cls, lang: str, words: pa.Array, ids: np.ndarray, spelled: bool) -> Phrases:
         seed = xxhash.xxh64_intdigest(lang)
         codes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words.to_pylist()), np.uint64, len(words))
         at = np.flatnonzero(ids >= 0)
-        return cls(at, ids[at].astype(np.int64), np.bincount(ids[at], minlength=len(words)), codes, words, words)
+        texts = words if spelled else None
+        return cls(at, ids[at].astype(np.int64), np.bincount(ids[at], minlength=len(words)), codes, texts, texts)
 
     def kept(self, frequent: Filter) -> Phrases:
         found = frequent.holds(self.codes)[self.ids]
@@ -188,53 +188,85 @@ class Phrases:
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
         first, second = first[order], second[order]
-        last_words = self.last_words.take(pa.array(second))
-        return Phrases(
-            self.at[next_to],
-            rank[where],
-            counts[order],
-            combined(self.codes[first], self.codes[second]),
-            pc.binary_join_element_wise(self.texts.take(pa.array(first)), last_words, " "),
-            last_words,
-        )
+        texts = last_words = None
+        if self.texts is not None:
+            last_words = self.last_words.take(pa.array(second))
+            texts = pc.binary_join_element_wise(self.texts.take(pa.array(first)), last_words, " ")
+        codes = combined(self.codes[first], self.codes[second])
+        return Phrases(self.at[next_to], rank[where], counts[order], codes, texts, last_words)
+
 
+def _phrases(blocks: DataFrame, find: Callable[[Phrases], Iterator[tuple[int, Phrases]]], schema: str, spelled: bool) -> DataFrame:
+    """A row for each phrase that ``find`` makes of a block's words, with the columns of ``schema``."""
+    names = [field.split()[0] for field in schema.split(", ")]
 
-def phrase_counts(blocks: DataFrame, filters: list[Broadcast]) -> DataFrame:
-    """(lang, phrase, code, count) per block, for phrases of one word more than there are filters.
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, words, ids in zip(*batch.columns):
+                of_words = Phrases.single_words(lang.as_py(), words.values, np.frombuffer(ids.as_py(), np.int32), spelled)
+                for n_words, found in find(of_words):
+                    size = len(found.counts)
+                    columns = {
+                        "lang": pa.repeat(lang, size),
+                        "phrase": found.texts,
+                        "n_words": pa.repeat(pa.scalar(n_words, pa.int32()), size),
+                        "code": pa.array(found.codes.view(np.int64)),
+                        "count": pa.array(found.counts),
+                    }
+                    counted = pa.RecordBatch.from_arrays([columns[name] for name in names], names)
+                    for start in range(0, size, COUNTS_AT_ONCE):
+                        yield counted.slice(start, COUNTS_AT_ONCE)
+
+    return blocks.select("lang", "words", "ids").mapInArrow(run, schema)
+
+
+def phrase_codes(blocks: DataFrame, filters: list[Broadcast]) -> DataFrame:
+    """(code, count) per block, for phrases of one word more than there are filters.
 
     Left out are phrases that hold a shorter one which its filter lacks: they
     can't be frequent.
     """
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, words, ids in zip(*batch.columns):
-                found = Phrases.single_words(lang.as_py(), words.values, np.frombuffer(ids.as_py(), np.int32))
-                if filters:
-                    found = found.kept(filters[0].value)
-                    for frequent in filters[1:]:
-                        found = found.longer(frequent.value)
-                    found = found.longer()
-                size = len(found.counts)
-                columns = [found.texts, pa.array(found.codes.view(np.int64)), pa.array(found.counts)]
-                yield pa.RecordBatch.from_arrays([pa.repeat(lang, size), *columns], ["lang", "phrase", "code", "count"])
+    def find(found: Phrases) -> Iterator[tuple[int, Phrases]]:
+        if filters:
+            found = found.kept(filters[0].value)
+            for frequent in filters[1:]:
+                found = found.longer(frequent.value)
+            found = found.longer()
+        yield len(filters) + 1, found
+
+    return _phrases(blocks, find, "code long, count long", spelled=False)
+
+
+def filtered_phrases(blocks: DataFrame, filters: list[Broadcast]) -> DataFrame:
+    """(lang, phrase, n_words, count) per block, for the phrases of every length that the filters hold."""
+
+    def find(found: Phrases) -> Iterator[tuple[int, Phrases]]:
+        held = filters[0].value.holds(found.codes)
+        yield 1, replace(found, counts=found.counts[held], codes=found.codes[held], texts=found.texts.filter(pa.array(held)))
+        found = found.kept(filters[0].value)
+        for n_words, frequent in enumerate(filters[1:], 2):
+            found = found.longer(frequent.value)
+            yield n_words, found
 
-    return blocks.select("lang", "words", "ids").mapInArrow(run, "lang string, phrase string, code long, count long")
+    return _phrases(blocks, find, "lang string, phrase string, n_words int, count long", spelled=True)
 
 
 def frequent_phrases(blocks: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> DataFrame:
     """(lang, phrase, n_words int, count) of every phrase of up to ``longest`` words that comes ``least`` times in its language.
 
-    Counts are exact.  Each length is counted over all blocks, from the
-    frequent phrases of the length before.
+    One length after the other, phrases are counted by their codes, which are
+    small to shuffle; only codes that come often enough stay in the filter.
+    Two phrases may share a code, so a last pass counts the texts of what the
+    filters let through: its counts are exact.
     """
-    filters, tables = [], []
+    filters = []
     for length in range(1, longest + 1):
-        counts = phrase_counts(blocks, filters).groupBy("lang", "phrase", "code").agg(F.sum("count").alias("count"))
-        found = written(counts.where(F.col("count") >= least), f"phrases-{length}")
-        tables.append(found.select("lang", "phrase", F.lit(length).alias("n_words"), "count"))
-        filters.append(blocks.sparkSession.sparkContext.broadcast(Filter.of(found)))
-    return reduce(DataFrame.union, tables)
+        counts = phrase_codes(blocks, filters).groupBy("code").agg(F.sum("count").alias("count"))
+        often = written(counts.where(F.col("count") >= least).select("code"), f"phrase-codes-{length}")
+        filters.append(blocks.sparkSession.sparkContext.broadcast(Filter.of(often)))
+    counts = filtered_phrases(blocks, filters).groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
+    return written(counts.where(F.col("count") >= least), "frequent-phrases")
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST, most: int = 2_000) -> DataFrame:
@@ -250,7 +282,7 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGE
     Null texts have no words; a null ``lang`` counts as ``und``; repeated rows
     count as often as they come.
     """
-    blocks = written(text_blocks(docs), "text-blocks")
+    blocks = written(text_blocks(docs), "text-blocks", **SHORT_PAGES)
     totals = blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))
     frequent = frequent_phrases(blocks, least, longest)
     words = F.split("phrase", " ")

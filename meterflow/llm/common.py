@@ -19,15 +19,16 @@ ROWS_AT_ONCE = 256
 WORD_SEPARATORS = r"[\x20\x09-\x0D]+"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, **options: Any) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
     What follows no longer depends on earlier stages when an executor is lost,
     and the planner knows the table's true size, so it broadcasts the table in
     a join only while that is below ``spark.sql.autoBroadcastJoinThreshold``.
+    ``options`` go to the Parquet writer.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
