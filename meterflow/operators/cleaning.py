@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from meterflow.functions.numeric import nan_to_null
 from meterflow.functions.text import trimmed
 from meterflow.functions.time import hour_of_day, parse_timestamp, work_shift
-from meterflow.operators.quantiles import exact_quantile_by, exact_quantile_values
+from meterflow.operators.quantiles import exact_quantile_by, exact_quantile_values, interpolate, rank_targets, select_column_ranks
 from meterflow.schema import KEY_COLUMNS
 from meterflow.session import cut_lineage
 
@@ -156,33 +156,35 @@ def cap_expr(value: Column, cap) -> Column:
 
 
 def fit_cleaning(kept: DataFrame, filled_columns: Sequence[str]) -> CleaningParams:
-    """Exact medians over the kept rows, then exact caps over the filled rows.
+    """Exact medians over the kept rows, and exact caps over the rows after filling.
 
-    Three passes: one aggregate counts rows and non-null cells, one resolves
-    the medians, one resolves the caps (after filling, a column has a value
-    in every row unless it had none at all, so its count is known).  Only the
-    aggregated statistics (a few numbers per column) reach the driver.
+    Filling puts copies of the median among a column's values, so each value
+    of the filled column follows from its rank among the others, and medians
+    and caps come from one search: a pass that counts, one that sketches all
+    columns and one that settles the ranks.  Only a few numbers per column
+    reach the driver.
     """
     cols = list(filled_columns)
-    # The fit reads the same narrow projection several times; keep it (spilling
-    # to disk as needed) so parsing and filtering run once.  Lost blocks are
-    # recomputed from lineage.
+    # The passes share a narrow projection; keep it (spilling to disk as needed) so
+    # parsing and filtering run once.  Lost blocks are recomputed from lineage.
     numeric = kept.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        row = numeric.agg(
-            F.count("*").alias("_rows"), *[F.count(c).alias(f"_n{i}") for i, c in enumerate(cols)]
-        ).first()
-        n_rows = int(row["_rows"])
-        counts = {c: int(row[f"_n{i}"]) for i, c in enumerate(cols)}
-        med = exact_quantile_values(numeric, cols, [0.5], counts=counts)
-        medians = {c: med[c][1][0] for c in cols}
-        nulls = {c: n_rows - counts[c] for c in cols}
-        filled = numeric.select(*[fill_expr(c, medians[c]).alias(c) for c in cols])
-        filled_counts = {c: (n_rows if medians[c] is not None else 0) for c in cols}
-        cap = exact_quantile_values(filled, cols, [CAP_QUANTILE], counts=filled_counts)
-        caps = {c: cap[c][1][0] for c in cols}
+        row = numeric.agg(F.count("*"), *[F.count(c) for c in cols]).first()
+        n_rows, counts = int(row[0]), dict(zip(cols, map(int, row[1:])))
+        known = {c: n for c, n in counts.items() if n}
+        nulls = {c: n_rows - n for c, n in counts.items()}
+        ranks = {c: {k for _, k in rank_targets(n, [0.5])} for c, n in known.items()}
+        for c, n in known.items():
+            for _, k in rank_targets(n_rows, [CAP_QUANTILE]):
+                ranks[c] |= {place for place in (k - nulls[c], k) if 0 <= place < n}
+        found = select_column_ranks(numeric, {c: [(k, k) for k in sorted(of)] for c, of in ranks.items()}, known)
     finally:
         numeric.unpersist()
+    medians, caps = dict.fromkeys(cols), dict.fromkeys(cols)
+    for c, n in known.items():
+        median = medians[c] = interpolate(0.5, n, *[found[c, k] for _, k in rank_targets(n, [0.5])])
+        filled = lambda k: max(found.get((c, k - nulls[c]), median), min(median, found.get((c, k), median)))
+        caps[c] = interpolate(CAP_QUANTILE, n_rows, *[filled(k) for _, k in rank_targets(n_rows, [CAP_QUANTILE])])
     return CleaningParams(rows=n_rows, medians=medians, nulls=nulls, caps=caps)
 
 

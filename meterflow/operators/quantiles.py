@@ -3,7 +3,7 @@
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer.  That suits groups of bounded size (``exact_quantile_by``),
 but not a whole table.  ``exact_quantile_values`` therefore selects the order
-statistics of whole columns by counting: a bounded sample suggests two values
+statistics of whole columns by counting: a mergeable sketch gives two values
 around the wanted rank, and an exact count shows whether the rank lies between.
 """
 
@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Accuracy of percentile_approx (relative rank error 1 / accuracy).
 SKETCH_ACCURACY = 10_000
@@ -32,7 +34,7 @@ def to_long(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Da
     )
 
 
-def _rank_targets(n: int, probs: Sequence[float]) -> list[tuple[int, int]]:
+def rank_targets(n: int, probs: Sequence[float]) -> list[tuple[int, int]]:
     out = []
     for j, p in enumerate(probs):
         k0 = math.floor(float(p) * (n - 1))
@@ -41,7 +43,7 @@ def _rank_targets(n: int, probs: Sequence[float]) -> list[tuple[int, int]]:
     return out
 
 
-def _interpolate(p: float, n: int, v0: float, v1: float) -> float:
+def interpolate(p: float, n: int, v0: float, v1: float) -> float:
     h = float(p) * (n - 1)
     frac = h - math.floor(h)
     if frac == 0:
@@ -51,126 +53,108 @@ def _interpolate(p: float, n: int, v0: float, v1: float) -> float:
     return v0 + frac * (v1 - v0)
 
 
-# Whole-column selection: values sampled per target and round (bounded), and
-# the width of the rank margin around a target in standard deviations.
-SAMPLE_SIZE = 20_000
-MARGIN_SIGMAS = 5.0
+# Whole-column selection: the size of a sketch, and how far from a wanted rank, as a share of
+# all values, its two bounds are taken.  A sketch of this size is off by less in 99 of 100 cases.
+SKETCH_SIZE = 4_096
+MARGIN = 0.002
+# Values between two bounds that may be collected; with more of them, a new sketch narrows the bounds.
+COLLECTED = 20_000
 
 
-def _in_range(c, lo, hi, lo_open: bool = False, hi_open: bool = False):
-    col = F.col(c)
-    cond = col.isNotNull()
-    if lo is not None:
-        cond = cond & ((col > F.lit(lo)) if lo_open else (col >= F.lit(lo)))
-    if hi is not None:
-        cond = cond & ((col < F.lit(hi)) if hi_open else (col <= F.lit(hi)))
-    return cond
+def _sketch_functions(df: DataFrame, c: str):
+    if isinstance(df.schema[c].dataType, T.IntegralType):
+        return F.kll_sketch_agg_bigint, F.kll_sketch_get_quantile_bigint, "bigint"
+    return F.kll_sketch_agg_double, F.kll_sketch_get_quantile_double, "double"
 
 
-def _sample_bracket(sample: list[float], rel: float, widen: float) -> tuple[float | None, float | None]:
-    """Values around relative rank ``rel`` of a sorted sample, with a safety margin."""
-    m = len(sample)
-    sigma = math.sqrt(max(rel * (1 - rel), 0.0) / m) + 1.0 / m
-    lo_q, hi_q = rel - MARGIN_SIGMAS * widen * sigma, rel + MARGIN_SIGMAS * widen * sigma
-    lo = sample[max(math.floor(lo_q * m), 0)] if lo_q > 0 else None
-    hi = sample[min(math.ceil(hi_q * m), m - 1)] if hi_q < 1 else None
-    return lo, hi
+def _between(c: str, low, high):
+    """Values strictly between two bounds; a bound that is None is open."""
+    inside = F.col(c).isNotNull()
+    if low is not None:
+        inside &= F.col(c) > F.lit(low)
+    if high is not None:
+        inside &= F.col(c) < F.lit(high)
+    return inside
+
+
+@dataclass
+class _Search:
+    """A wanted rank: the values strictly between ``low`` and ``high`` hold it; ``below`` values come before them."""
+
+    column: str
+    rank: int
+    size: int
+    below: int = 0
+    low: float | None = None
+    high: float | None = None
+    margin: float = MARGIN
+    value: float | None = None
 
 
 def select_column_ranks(
-    df: DataFrame,
-    targets: dict[str, list[tuple[int, int]]],
-    counts: dict[str, int],
-    sample_size: int = SAMPLE_SIZE,
-    max_rounds: int = MAX_ROUNDS,
-    seed: int = 17,
+    df: DataFrame, targets: dict[str, list[tuple[int, int]]], counts: dict[str, int], sample_size: int = COLLECTED
 ) -> dict[tuple[str, int], float]:
     """k-th smallest non-null value of whole columns: ``{(column, tid): value}``.
 
-    ``targets`` maps a column to ``(tid, k)`` pairs.  Each target keeps an
-    open or closed bracket of values known to hold its rank, with the exact
-    number of values below it.  A round is two plain aggregates over the
-    columns side by side (no row is exploded): a Bernoulli sample of about
-    ``sample_size`` values inside each bracket (``collect_list``, so the
-    driver receives a bounded sample), then exact counts of values below and
-    at two candidate bounds the sample suggests.  If the rank falls on a
-    bound, that bound is the answer (this settles heavily tied values);
-    otherwise the open interval between the bounds becomes the new bracket,
-    which always excludes the bounds themselves.  Once a bracket holds at
-    most ``sample_size`` values, the sample is the whole bracket and the rank
-    is read from it.
+    ``targets`` maps a column to ``(tid, k)`` pairs.  One pass sketches every
+    column (KLL, merged map-side); the sketch gives two values around each
+    rank.  A second pass counts exactly how many values lie below and at these,
+    and collects those in between if they are few.  That settles the rank
+    unless the sketch missed it or the column is so long that too many values
+    lie in between: then the search goes on between the new bounds.  A rank
+    that falls on a bound is settled by the counts alone, however often that
+    value comes.
     """
-    state = {
-        (c, tid): {
-            "k": k, "lo": None, "lo_open": False, "hi": None, "hi_open": False,
-            "below": 0, "size": counts[c], "widen": 1.0, "value": None,
-        }
-        for c, pairs in targets.items()
-        for tid, k in pairs
-    }
-    for round_no in range(max_rounds):
-        active = [key for key, st in state.items() if st["value"] is None]
+    searches = {(c, tid): _Search(c, k, counts[c]) for c, pairs in targets.items() for tid, k in pairs}
+    for _ in range(MAX_ROUNDS):
+        active = [search for search in searches.values() if search.value is None]
         if not active:
-            break
-        aggs = []
-        for i, (c, t) in enumerate(active):
-            st = state[(c, t)]
-            frac = min(1.0, sample_size / st["size"])
-            keep = _in_range(c, st["lo"], st["hi"], st["lo_open"], st["hi_open"])
-            if frac < 1.0:
-                keep = keep & (F.col("_draw") < F.lit(frac))
-            aggs.append(F.collect_list(F.when(keep, F.col(c))).alias(f"_s{i}"))
-        draws = df.select(*targets.keys(), F.rand(seed + round_no).alias("_draw"))
-        sampled = draws.agg(*aggs).first()
-        proposals = {}
-        for i, key in enumerate(active):
-            st = state[key]
-            values = sorted(sampled[f"_s{i}"])
-            if st["size"] <= sample_size:
-                st["value"] = values[st["k"] - st["below"]]
-                continue
-            rel = (st["k"] - st["below"] + 0.5) / st["size"]
-            proposals[key] = _sample_bracket(values, rel, st["widen"])
-        if not proposals:
-            continue
-        count_aggs = []
-        keys = list(proposals)
-        for i, (c, t) in enumerate(keys):
-            lo2, hi2 = proposals[(c, t)]
-            col = F.col(c)
-            for name, bound, strict in (("lt_lo", lo2, True), ("le_lo", lo2, False), ("lt_hi", hi2, True), ("le_hi", hi2, False)):
-                if bound is None:
-                    count_aggs.append(F.lit(None).cast("long").alias(f"_{name}{i}"))
-                else:
-                    cond = (col < F.lit(bound)) if strict else (col <= F.lit(bound))
-                    count_aggs.append(F.count_if(cond).alias(f"_{name}{i}"))
-        measured = df.agg(*count_aggs).first()
-        for i, key in enumerate(keys):
-            st = state[key]
-            lo2, hi2 = proposals[key]
-            k = st["k"]
-            lt_lo, le_lo = measured[f"_lt_lo{i}"], measured[f"_le_lo{i}"]
-            lt_hi, le_hi = measured[f"_lt_hi{i}"], measured[f"_le_hi{i}"]
-            if lo2 is not None and lt_lo <= k < le_lo:
-                st["value"] = lo2
-                continue
-            if hi2 is not None and lt_hi <= k < le_hi:
-                st["value"] = hi2
-                continue
-            new_below = le_lo if lo2 is not None else st["below"]
-            new_top = lt_hi if hi2 is not None else st["below"] + st["size"]
-            if new_below <= k < new_top:
-                if lo2 is not None:
-                    st.update(lo=lo2, lo_open=True)
-                if hi2 is not None:
-                    st.update(hi=hi2, hi_open=True)
-                st.update(below=new_below, size=new_top - new_below, widen=1.0)
+            return {key: search.value for key, search in searches.items()}
+        spans = sorted({(s.column, s.low, s.high) for s in active if s.size > sample_size}, key=str)
+        ranks = {span: [s for s in active if s.size > sample_size and (s.column, s.low, s.high) == span] for span in spans}
+        bounds: dict[int, tuple] = {}
+        if spans:
+            sketches = df.agg(
+                *[_sketch_functions(df, c)[0](F.when(_between(c, low, high), F.col(c).cast(_sketch_functions(df, c)[2])), SKETCH_SIZE).alias(f"_s{i}")
+                  for i, (c, low, high) in enumerate(spans)]
+            )
+            places = lambda s: [(s.rank - s.below + 0.5) / s.size + side for side in (-s.margin, s.margin)]
+            wanted = [
+                _sketch_functions(df, span[0])[1](f"_s{i}", F.array(*[F.lit(min(max(p, 0.0), 1.0)) for s in ranks[span] for p in places(s)])).alias(f"_q{i}")
+                for i, span in enumerate(spans)
+            ]
+            row = sketches.select(*wanted).first()
+            for i, span in enumerate(spans):
+                for j, s in enumerate(ranks[span]):
+                    low, high = places(s)
+                    bounds[id(s)] = (row[i][2 * j] if low > 0 else s.low, row[i][2 * j + 1] if high < 1 else s.high)
+        aggregates = []
+        for i, s in enumerate(active):
+            low, high = bounds.get(id(s), (s.low, s.high))
+            few = s.size <= sample_size or 3 * s.margin * s.size <= sample_size
+            column = F.col(s.column)
+            at_most = lambda bound, none: F.count_if(column <= F.lit(bound)) if bound is not None else F.lit(none).cast("long")
+            under = lambda bound, none: F.count_if(column < F.lit(bound)) if bound is not None else F.lit(none).cast("long")
+            aggregates += [
+                under(low, 0).alias(f"_a{i}"), at_most(low, 0).alias(f"_b{i}"),
+                under(high, counts[s.column]).alias(f"_c{i}"), at_most(high, counts[s.column]).alias(f"_d{i}"),
+                (F.sort_array(F.collect_list(F.when(_between(s.column, low, high), column))) if few else F.lit(None)).alias(f"_v{i}"),
+            ]
+        row = df.agg(*aggregates).first()
+        for i, s in enumerate(active):
+            low, high = bounds.get(id(s), (s.low, s.high))
+            under_low, to_low, under_high, to_high, between = (row[f"_{name}{i}"] for name in "abcdv")
+            if under_low <= s.rank < to_low:
+                s.value = low
+            elif under_high <= s.rank < to_high:
+                s.value = high
+            elif not to_low <= s.rank < under_high:
+                s.margin *= 3
+            elif between is not None:
+                s.value = between[s.rank - to_low]
             else:
-                st["widen"] *= 3.0
-    missing = [key for key, st in state.items() if st["value"] is None]
-    if missing:
-        raise RuntimeError(f"rank selection did not converge for {missing}")
-    return {key: st["value"] for key, st in state.items()}
+                s.low, s.high, s.below, s.size, s.margin = low, high, to_low, under_high - to_low, MARGIN
+    raise RuntimeError("rank selection did not converge")
 
 
 def exact_quantile_values(
@@ -178,7 +162,7 @@ def exact_quantile_values(
     columns: Sequence[str],
     probs: Sequence[float],
     counts: dict[str, int] | None = None,
-    sample_size: int = SAMPLE_SIZE,
+    sample_size: int = COLLECTED,
 ) -> dict[str, tuple[int, list[float | None]]]:
     """Whole-table exact quantiles as ``{column: (n, [value per prob])}``.
 
@@ -189,14 +173,14 @@ def exact_quantile_values(
     if counts is None:
         row = df.agg(*[F.count(c).alias(f"_n{i}") for i, c in enumerate(cols)]).first()
         counts = {c: int(row[f"_n{i}"]) for i, c in enumerate(cols)}
-    targets = {c: _rank_targets(counts[c], probs) for c in cols if counts.get(c, 0) > 0}
+    targets = {c: rank_targets(counts[c], probs) for c in cols if counts.get(c, 0) > 0}
     result: dict[str, tuple[int, list[float | None]]] = {c: (counts.get(c, 0), [None] * len(probs)) for c in cols}
     if not targets:
         return result
     found = select_column_ranks(df, targets, counts, sample_size=sample_size)
     for c in targets:
         n = counts[c]
-        result[c] = (n, [_interpolate(p, n, found[(c, 2 * j)], found[(c, 2 * j + 1)]) for j, p in enumerate(probs)])
+        result[c] = (n, [interpolate(p, n, found[(c, 2 * j)], found[(c, 2 * j + 1)]) for j, p in enumerate(probs)])
     return result
 
 

@@ -8,7 +8,8 @@ import random
 import numpy as np
 import pytest
 
-from meterflow.operators.quantiles import approx_quantiles, exact_quantile_by, exact_quantile_values
+from meterflow.operators.cleaning import fit_cleaning
+from meterflow.operators.quantiles import COLLECTED, approx_quantiles, exact_quantile_by, exact_quantile_values, select_column_ranks
 
 
 def brute_quantile(values, p):
@@ -73,3 +74,25 @@ def test_whole_column_path_matches_brute_force(spark, sample_size):
         vals = [r[idx] for r in rows if r[idx] is not None]
         assert got[c][0] == len(vals)
         assert got[c][1] == [brute_quantile(vals, p) for p in probs]
+
+
+def test_ties_long_columns_and_several_rounds(spark, monkeypatch):
+    """A value that fills half a column, and whole numbers beyond the range in which doubles are exact."""
+    draw = np.random.default_rng(5)
+    tied = np.where(draw.random(60_000) < 0.5, 7.25, draw.normal(7, 3, 60_000).round(3))
+    whole = draw.integers(-(2**62), 2**62, 60_000)
+    table = spark.createDataFrame(list(zip(tied.tolist(), whole.tolist())), "a double, b long")
+    ranks = [0, 14_999, 30_000, 59_400, 59_999]
+    for limit in (COLLECTED, 100):
+        found = select_column_ranks(table, {c: [(k, k) for k in ranks] for c in "ab"}, {"a": 60_000, "b": 60_000}, limit)
+        assert [found["a", k] for k in ranks] == np.sort(tied)[ranks].tolist()
+        assert [found["b", k] for k in ranks] == np.sort(whole)[ranks].tolist()
+
+
+@pytest.mark.parametrize("values", [[1.0, 2.0, 3.0, 10.0, None], [5.0, None, None, None], [None, None], [1.0, 1.0, 9.0] + [None] * 40])
+def test_medians_and_caps_of_filled_columns(spark, values):
+    params = fit_cleaning(spark.createDataFrame([(v,) for v in values], "x double"), ["x"])
+    known = [v for v in values if v is not None]
+    median = brute_quantile(known, 0.5) if known else None
+    assert params.medians["x"] == median and params.nulls["x"] == len(values) - len(known)
+    assert params.caps["x"] == (brute_quantile([median if v is None else v for v in values], 0.99) if known else None)
