@@ -202,3 +202,12 @@ def low_power_factor_hours(kept: DataFrame, threshold: float = 90.0) -> DataFram
         "readings",
         (F.col("low_readings") / F.col("readings")).alias("share"),
     )
+
+
+# The KPI tables for BI tools, each with its key column.
+KPI_TABLES = {
+    "kpi_by_load_type": (kpi_by_load_type, "load_type"),
+    "kpi_by_day_of_week": (kpi_by_day_of_week, "day_of_week"),
+    "kpi_weekday_vs_weekend": (kpi_weekday_vs_weekend, "week_status"),
+    "kpi_by_shift": (kpi_by_shift, "shift"),
+}

@@ -23,7 +23,7 @@ def saved_cleaning_params(spark: SparkSession, run: ReadingsRun) -> CleaningPara
     return run.params
 
 
-def _report(run: ReadingsRun) -> DataFrame:
+def report_of(run: ReadingsRun) -> DataFrame:
     all_null = [c for c, m in run.params.medians.items() if m is None]
     return quality.quality_report(run.parsed, run.cols.filled, all_null)
 
@@ -40,14 +40,14 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     write_parquet(run.cleaned, table)
     cleaned = spark.read.parquet(table)
     write_csv(cleaned, run.out("cleaned_readings_csv"))
-    write_text(quality.format_quality_report(_report(run)), run.out("data_quality_report"))
+    write_text(quality.format_quality_report(report_of(run)), run.out("data_quality_report"))
     return cleaned
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row quality report of the cleaning run (also written as text)."""
     run = ReadingsRun(spark, data_dir)
-    report = _report(run)
+    report = report_of(run)
     write_text(quality.format_quality_report(report), run.out("data_quality_report"))
     return report
 

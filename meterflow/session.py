@@ -72,6 +72,23 @@ def published(spark: SparkSession, name: str, key: str) -> str | None:
     return newest["path"] if newest else None
 
 
+def new_version(place: str) -> str:
+    """A new folder below ``place`` for the next version of an output; later versions sort after earlier ones."""
+    return f"{place.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def complete_versions(spark: SparkSession, place: str) -> list[str]:
+    """The complete versions of the output at ``place``, the newest last.
+
+    A version is complete once Spark has put its ``_SUCCESS`` file there,
+    which is the last thing a write does.  So readers never see a version in
+    the making, and a failed run leaves the earlier one as the newest.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{place.rstrip('/')}/*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(str(status.getPath().getParent().toString()) for status in found or [])
+
+
 def dataset_tag(data_dir: str) -> str:
     """Short stable tag that keeps outputs of different input folders apart."""
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
