@@ -164,6 +164,19 @@ def _blocks(prints: DataFrame, max_bits: int, block_rows: int) -> DataFrame:
     )
 
 
+def _members(docs: DataFrame, shingle_words: int, max_bits: int, block_rows: int) -> DataFrame:
+    """(doc_id, fingerprint, root, component_id) for every document; ``root`` names the component."""
+    of_docs = written(fingerprints(docs, shingle_words), "fingerprints")
+    groups = written(of_docs.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
+    blocks = _blocks(groups.select("fingerprint"), max_bits, block_rows)
+    links = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_link_blocks(max_bits), "a long, b long")
+    roots = written(connected_components(links), "roots").withColumnRenamed("node", "fingerprint")
+    linked = groups.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    first = linked.groupBy("root").agg(F.min("first_doc").alias("component_id"))
+    components = written(linked.join(first, "root").select("fingerprint", "root", "component_id"), "components")
+    return of_docs.join(components, "fingerprint")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -177,24 +190,29 @@ def near_duplicates(
     Repeated rows are returned as often as they come.  A row without a doc_id
     takes part, but cannot name its component (null if no member has an id).
     """
-    of_docs = written(fingerprints(docs, shingle_words), "fingerprints")
-    groups = written(of_docs.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
-    blocks = _blocks(groups.select("fingerprint"), max_bits, block_rows)
-    links = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_link_blocks(max_bits), "a long, b long")
-    roots = written(connected_components(links), "roots").withColumnRenamed("node", "fingerprint")
-    linked = groups.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    first = linked.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    components = written(linked.join(first, "root").select("fingerprint", "component_id"), "components")
-    return of_docs.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _members(docs, shingle_words, max_bits, block_rows).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The documents without near copies: of each component the one with the smallest doc_id stays.
 
-    Of rows that share a doc_id one stays.  Rows without a doc_id cannot be
-    told apart and all stay.
+    Different texts under one doc_id are different documents; of rows equal in
+    doc_id and fingerprint one stays.  Rows without a doc_id cannot be told
+    apart and all stay.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    kept = written(found.where("doc_id = component_id").select("doc_id").distinct(), "kept-ids")
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id IS NULL"))
+    found = written(_members(docs, shingle_words, max_bits, BLOCK_ROWS).where("doc_id IS NOT NULL"), "members")
+    first = found.groupBy("root").agg(F.min(F.struct("doc_id", "fingerprint")).alias("one"))
+    kept = written(first.select("one.*"), "kept-rows")
+    repeated = written(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id IS NULL"))
+    alone = docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").join(repeated, "doc_id", "left_anti")
+
+    @F.arrow_udf("long")
+    def print_of(text: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(one.as_py() or b"", shingle_words) for one in text], pa.int64())
+
+    # Only where an id comes twice must a row's own fingerprint tell which one stays.
+    several = docs.join(repeated, "doc_id", "left_semi").select("doc_id", F.struct("*").alias("row"), print_of(F.col("text").cast("binary")).alias("fingerprint"))
+    chosen = several.join(kept, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"]).select("row.*")
+    return alone.select(docs.columns).union(chosen.select(docs.columns)).union(docs.where("doc_id IS NULL"))
