@@ -15,91 +15,112 @@ from meterflow.llm.ngrams import bounded_sample, ngram_buckets, ngram_shares
 
 SIZES = (5,)
 BITS = 18
-# Labelled rows used to fit, and n-gram buckets the classifier keeps.
+# Labelled rows used to fit; every n-gram bucket takes part.
 SAMPLE_ROWS = 12_000
-FEATURES = 512
-RIDGE = 1e-6
+RIDGE = 1e-5
+# Share of an evenly spread text that each labelled row adds to a class's n-gram shares.
+SMOOTHING = 0.05
+
+
+def scaled_ngrams(text: bytes, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a text's n-grams in ascending order, and their counts times ``ratios``, scaled to length one."""
+    parts = list(ngram_buckets(text, SIZES, BITS))
+    buckets, counts = np.unique(np.concatenate(parts) if parts else np.zeros(0, np.int64), return_counts=True)
+    values = counts * ratios[buckets]
+    return buckets, values / (float(np.sqrt(values @ values)) or 1.0)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """One weight per bucket (the classifier's weight times the log-count ratio) and the intercept."""
+    """Per bucket the log-count ratio and the classifier's weight, and the intercept."""
 
+    ratios: np.ndarray
     weights: np.ndarray
     intercept: float
 
     def score(self, text: bytes) -> float:
-        """Probability that a text is toxic, from the mean weight of its n-grams."""
-        total, count = 0.0, 0
-        for buckets in ngram_buckets(text, SIZES, BITS):
-            total += float(self.weights[buckets].sum())
-            count += len(buckets)
-        return float(1 / (1 + np.exp(-np.clip(total / max(count, 1) + self.intercept, -500, 500))))
+        """Probability that a text is toxic."""
+        buckets, values = scaled_ngrams(text, self.ratios)
+        return float(1 / (1 + np.exp(-np.clip(values @ self.weights[buckets] + self.intercept, -500, 500))))
 
 
-def _class_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow function over (toxic, text): per bucket and label, the sums of shares and squared shares."""
-    sums = np.zeros((2, 2, 1 << BITS))
+def _class_shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow function over (toxic, text): the sum of shares per label and bucket."""
+    sums = np.zeros((2, 1 << BITS))
     for batch in batches:
         for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            shares = ngram_shares(text.as_py(), SIZES, BITS)
-            sums[toxic, 0] += shares
-            sums[toxic, 1] += shares**2
-    for toxic in (0, 1):
-        buckets = np.flatnonzero(sums[toxic, 0])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(buckets), toxic, np.int32)), pa.array(buckets), *map(pa.array, sums[toxic][:, buckets])],
-            ["toxic", "bucket", "share", "square"],
-        )
-
-
-def log_count_ratios(sample: DataFrame, toxic_rows: int, clean_rows: int, features: int) -> DataFrame:
-    """(bucket, ratio) of the n-gram buckets whose mean shares differ most surely between the classes.
-
-    ``ratio`` is the naive Bayes log-count ratio: the logarithm of a bucket's
-    smoothed share of all n-grams in toxic texts against that in clean ones.
-    Buckets are ranked by the difference of the means over its standard error.
-    """
-    sums = sample.select("toxic", "text").mapInArrow(_class_sums, "toxic int, bucket long, share double, square double")
-    of_class = lambda column, toxic: F.sum(F.when(F.col("toxic") == toxic, F.col(column)).otherwise(0.0))
-    table = sums.groupBy("bucket").agg(
-        *[of_class(column, toxic).alias(f"{column}{toxic}") for column in ("share", "square") for toxic in (0, 1)]
+            sums[toxic] += ngram_shares(text.as_py(), SIZES, BITS)
+    labels, buckets = np.nonzero(sums)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(labels.astype(np.int32)), pa.array(buckets), pa.array(sums[labels, buckets])], ["toxic", "bucket", "share"]
     )
-    rows = toxic_rows + clean_rows
-    least = 0.5 * rows / (1 << BITS)
-    smoothed = lambda toxic, count: (F.col(f"share{toxic}") + least) / (count + 0.5 * rows)
-    # A bucket seen in a few texts gets the spread of an average one on top.
-    error = F.sqrt(
-        F.col("square1") / toxic_rows**2 + F.col("square0") / clean_rows**2 + F.lit(1e-2 / (1 << BITS) / rows)
-    )
-    surely = F.abs(F.col("share1") / toxic_rows - F.col("share0") / clean_rows) / error
-    ratio = F.log(smoothed(1, toxic_rows) / smoothed(0, clean_rows))
-    return table.select("bucket", ratio.alias("ratio"), surely.alias("surely")).orderBy(F.desc("surely"), "bucket").limit(features)
 
 
-def fit_logistic(rows: np.ndarray, labels: np.ndarray, ridge: float = RIDGE) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a ridge-penalised logistic regression, by Newton's method."""
-    rows = np.c_[rows, np.ones(len(rows))]
-    penalty = np.full(rows.shape[1], ridge * len(rows))
-    penalty[-1] = 1e-6
-    weights = np.zeros(rows.shape[1])
+def log_count_ratios(sample: DataFrame) -> np.ndarray:
+    """The naive Bayes log-count ratio of every bucket, from labelled texts (toxic, text).
+
+    That is the logarithm of a bucket's smoothed share of all n-grams in toxic
+    texts against that in clean ones.  What reaches the driver is bounded by
+    the number of buckets.
+    """
+    sums = sample.select("toxic", "text").mapInArrow(_class_shares, "toxic int, bucket long, share double")
+    table = sums.groupBy("toxic", "bucket").agg(F.sum("share").alias("share")).toPandas()
+    shares = np.zeros((2, 1 << BITS))
+    shares[table["toxic"], table["bucket"]] = table["share"]
+    shares += SMOOTHING * max(shares.sum(), 1.0) / (1 << BITS)
+    clean, toxic = np.log(shares / shares.sum(axis=1, keepdims=True))
+    return toxic - clean
+
+
+def fit_logistic(buckets: np.ndarray, values: np.ndarray, sizes: np.ndarray, labels: np.ndarray, ridge: float = RIDGE) -> np.ndarray:
+    """A weight per bucket and the intercept of a ridge-penalised logistic regression.
+
+    Row i holds the next ``sizes[i]`` of ``buckets`` and ``values``.  Newton's
+    method, whose steps are found by conjugate gradients, so that no matrix of
+    bucket pairs is needed.
+    """
+    filled, count = np.flatnonzero(sizes), len(labels)
+    starts = (np.cumsum(sizes) - sizes)[filled]
+    penalty = np.r_[np.full(1 << BITS, ridge * count), 1e-9]
+
+    def times(weights: np.ndarray) -> np.ndarray:
+        sums = np.full(count, weights[-1])
+        if len(filled):
+            sums[filled] += np.add.reduceat(values * weights.astype(np.float32)[buckets], starts, dtype=np.float64)
+        return sums
+
+    def transposed(rows: np.ndarray) -> np.ndarray:
+        spread = np.repeat(rows.astype(np.float32), sizes)
+        spread *= values
+        return np.r_[np.bincount(buckets, spread, 1 << BITS), rows.sum()]
+
+    found = np.zeros((1 << BITS) + 1)
     for _ in range(25):
-        chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        curved = (rows * (chance * (1 - chance) + 1e-6)[:, None]).T @ rows + np.diag(penalty)
-        step = np.linalg.solve(curved, rows.T @ (labels - chance) - penalty * weights)
-        weights += step
-        if np.abs(step).max() < 1e-3 * np.abs(weights).max():
+        chance = 1 / (1 + np.exp(-np.clip(times(found), -30, 30)))
+        left = transposed(labels - chance) - penalty * found
+        if np.sqrt(left @ left) < 1e-4 * count:
             break
-    return weights[:-1], float(weights[-1])
+        curve, step, direction, size = chance * (1 - chance) + 1e-9, np.zeros_like(found), left, left @ left
+        enough = 1e-3 * size
+        for _ in range(50):
+            curved = transposed(curve * times(direction)) + penalty * direction
+            length = size / (direction @ curved)
+            step += length * direction
+            left = left - length * curved
+            size, before = left @ left, size
+            if size < enough:
+                break
+            direction = left + size / before * direction
+        found += step
+    return found
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> ToxicityModel:
     """Fit on the texts of ``docs`` that ``labels`` (doc_id, toxic 0/1) marks.
 
     Of more than ``sample_rows`` labels a random sample of about that size is
-    used; ``FEATURES`` numbers for each of these rows reach the driver.  Rows
-    with a null text or label are left out.  With labels of one class only,
-    every text scores near that class; with none, 0.5.
+    used.  Rows with a null text or label are left out.  With labels of one
+    class only, every text scores near that class; with none, 0.5.
     """
     known = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = written(bounded_sample(known, sample_rows, seed), "toxicity-labels")
@@ -107,23 +128,27 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
         docs.where("text IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text")).join(chosen, "doc_id"),
         "toxicity-sample",
     )
-    count = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
-    if len(count) < 2:
-        sure = 0.0 if not count else 20.0 if 1 in count else -20.0
-        return ToxicityModel(np.zeros(1 << BITS, np.float32), sure)
-    found = log_count_ratios(sample, count[1], count[0], FEATURES).toPandas()
-    buckets, ratios = found["bucket"].to_numpy(), found["ratio"].to_numpy()
-
-    def scaled(text: bytes) -> tuple[bytes]:
-        return ((ngram_shares(text, SIZES, BITS)[buckets] * ratios).astype(np.float32).tobytes(),)
-
-    rows = sample.select("toxic", "text").mapInArrow(rowwise(scaled, [("row", pa.binary())]), "toxic int, row binary").toPandas()
-    matrix = np.stack([np.frombuffer(row, np.float32) for row in rows["row"]]).astype(np.float64)
-    unit = float(np.sqrt((matrix**2).sum(axis=1).mean())) or 1.0
-    fitted, intercept = fit_logistic(matrix / unit, rows["toxic"].to_numpy())
-    weights = np.zeros(1 << BITS, np.float32)
-    weights[buckets] = fitted / unit * ratios
-    return ToxicityModel(weights, intercept)
+    classes = {row["toxic"] for row in sample.select("toxic").distinct().collect()}
+    if len(classes) < 2:
+        sure = 0.0 if not classes else 20.0 if 1 in classes else -20.0
+        return ToxicityModel(np.zeros(1 << BITS), np.zeros(1 << BITS), sure)
+    ratios = log_count_ratios(sample)
+    shared = sample.sparkSession.sparkContext.broadcast(ratios)
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels, rows = [], []
+        for batch in batches:
+            labels += batch.column(0).to_pylist()
+            for text in batch.column(1):
+                buckets, values = scaled_ngrams(text.as_py(), shared.value)
+                rows.append((buckets.astype(np.int32), values.astype(np.float32)))
+        sizes = np.array([len(buckets) for buckets, _ in rows])
+        fitted = fit_logistic(*map(np.concatenate, zip(*rows)), sizes, np.array(labels, float))
+        yield pa.RecordBatch.from_arrays([pa.array([fitted.tobytes()])], ["weights"])
+
+    # One task fits: the sample is bounded, and the driver gets only the weights.
+    fitted = np.frombuffer(sample.select("toxic", "text").coalesce(1).mapInArrow(fit, "weights binary").first()["weights"])
+    return ToxicityModel(ratios, fitted[:-1], float(fitted[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
