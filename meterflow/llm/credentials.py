@@ -24,6 +24,7 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 RANDOM = "random"
 SAMPLE_DOCUMENTS = 5_000
 RANDOM_STRINGS = 20_000
+LONG_NUMBERS = 1_000
 # Mean log-likelihood ratio per character pair from which a string counts as random.
 THRESHOLD = 0.5
 
@@ -36,10 +37,15 @@ def random_strings(spark: SparkSession, count: int = RANDOM_STRINGS) -> DataFram
 
 
 def ordinary_strings(docs: DataFrame, most: int = SAMPLE_DOCUMENTS, seed: int = 5) -> DataFrame:
-    """Labelled samples of identifiers: the words without digits of about ``most`` documents."""
-    words = F.regexp_extract_all("text", F.lit(r"(?<![\w+/=-])[A-Za-z_-]{4,}(?![\w+/=-])"), F.lit(0))
+    """Labelled samples of identifiers: words of about ``most`` documents, and long numbers.
+
+    Words with digits are taken below the length from which a string may be a
+    secret.  The numbers stand for those of parcels, accounts and the like.
+    """
+    words = F.regexp_extract_all("text", F.lit(r"(?<![\w+/=-])(?:[A-Za-z_-]{4,}|[A-Za-z0-9_-]{4,19})(?![\w+/=-])"), F.lit(0))
     sample = bounded_sample(docs.where("text IS NOT NULL").select("text"), most, seed)
-    return sample.select(F.explode(words).alias("text"), F.lit(0).alias("random"))
+    numbers = docs.sparkSession.range(LONG_NUMBERS).select(F.translate(F.sha2(F.col("id").cast("string"), 256), "abcdef", "").alias("text"))
+    return sample.select(F.explode(words).alias("text")).union(numbers).withColumn("random", F.lit(0))
 
 
 def markov_ratios(samples: DataFrame) -> list[float]:

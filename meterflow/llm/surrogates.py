@@ -11,11 +11,11 @@ from meterflow.llm.spans import matches, replaced
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Señor|Señora|Sr|Sra|Господин|Госпожа"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
-    "address": r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}]|\.\d)",
+    "address": r"(?<![\p{L}\p{N}.])(?:25[0-5]|2[0-4]\d|[01]?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|[01]?\d?\d)){3}(?![\p{L}\p{N}]|\.\d)",
     "card": r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\p{L}\p{N}])",
-    # In groups, without separators, or in pairs.
-    "phone": r"(?<![\p{L}\p{N}])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}"
-    r"|\+\d{1,3}[ .-]?\d{6,12}|0[1-9]\d{8,9}|(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?\d|0\d)(?:[ .-]\d{2}){4})(?![\p{L}\p{N}])",
+    # In groups, without separators, or in pairs; not an amount in groups of three digits.
+    "phone": r"(?<![\p{L}\p{N}])(?<!\d[ .])(?![1-9]\d(?:[ .]\d{3}){2}(?!\d)|[1-9]\d\d[ .]\d{3}[ .]000(?!\d))(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}"
+    r"|\+\d{1,3}[ .-]?\d{6,12}|0[1-9]\d{8,9}|(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?\d|0\d)(?:[ .-]\d{2}){4})(?![\p{L}\p{N}]|\.\d)",
 }
 NUMBERS = "|".join(PATTERNS.values())
 # A word of a name, and up to five of them after one title or several; initials and particles may stand between.
@@ -71,6 +71,13 @@ def _check_digit(body: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
+def is_personal(value: Column) -> Column:
+    """Whether a match is personal data: a long number is so only if the Luhn rule makes it a card's."""
+    digits = F.regexp_replace(value, "[ -]", "")
+    valid = F.right(digits, F.lit(1)) == _check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1))
+    return F.when(value.rlike(f"^(?:{PATTERNS['card']})$"), valid).otherwise(True)
+
+
 def surrogate_key(kind: Column, key: Column, attempt: Column, secret: str) -> Column:
     """Letters and digits drawn from a keyed hash of the entity, each from the row of its own character.
 
@@ -107,12 +114,14 @@ def distinct_surrogates(keys: DataFrame, secret: str) -> DataFrame:
     the others, and those that hit a real entity, draw again.
     """
     made = surrogate_key(F.col("kind"), F.col("key"), F.col("attempt"), secret)
+    # Few bytes, but much work for each row: without this, one task would draw them all.
+    slots = keys.sparkSession.sparkContext.defaultParallelism
     waiting = written(keys.select("kind", "key"), "entities")
     real = waiting.select("kind", F.col("key").alias("made"))
     settled = real.limit(0).select("kind", F.col("made").alias("key"), "made")
     attempt = 0
     while not waiting.isEmpty():
-        drawn = waiting.withColumn("attempt", F.lit(attempt)).withColumn("made", made)
+        drawn = waiting.repartition(slots, "key").withColumn("attempt", F.lit(attempt)).withColumn("made", made)
         taken = real.union(settled.select("kind", "made"))
         keepers = drawn.join(taken, ["kind", "made"], "left_anti").groupBy("kind", "made").agg(F.min("key").alias("key"))
         settled = written(settled.union(keepers.select("kind", "key", "made")), "surrogates")
@@ -155,7 +164,7 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     columns = [name for name in docs.columns if name.lower() != "n_replaced"]
     marked = written(
         docs.where(found).select(F.struct(*columns).alias("row"), "text", personal_data(F.col("text")).alias("pattern")).select(
-            "row", matches(F.col("text"), F.col("pattern")).alias("spans"), F.monotonically_increasing_id().alias("uid")
+            "row", F.filter(matches(F.col("text"), F.col("pattern")), lambda span: is_personal(span["value"])).alias("spans"), F.monotonically_increasing_id().alias("uid")
         ),
         "texts-with-personal-data",
     )
@@ -172,7 +181,8 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
         "spans", "news", lambda span, new: F.struct(span["start"].alias("start"), span["end"].alias("end"), new["new"].alias("new"))
     )
     text = replaced(F.col("row.text"), exchanges, lambda exchange: exchange["new"])
-    changed = marked.join(of_text, "uid").select(
+    text = F.when(F.size("spans") > 0, text).otherwise(F.col("row.text"))
+    changed = marked.join(of_text, "uid", "left").select(
         *[(text if name == "text" else F.col("row").getField(name)).alias(name) for name in columns], F.size("spans").alias("n_replaced")
     )
     return docs.where(~found).select(*columns, F.lit(0).alias("n_replaced")).union(changed)
