@@ -99,15 +99,18 @@ _NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a raw CSV export by header name, inferring numeric columns.
 
     Every field is read as text; missing-value tokens become null; a column
     whose non-null values all look like integers becomes ``bigint``, one whose
     values all look like numbers becomes ``double``, anything else stays a
     string.  The type check is one aggregate over the file.
+
+    ``multi_line`` allows line breaks inside quoted fields; each file is then
+    read by one task.
     """
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    text = spark.read.options(**LOSSLESS, header=True, multiLine=multi_line).csv(path)
     cleaned = text.select(
         *[F.when(~F.col(f"`{c}`").isin(*MISSING_TOKENS), F.col(f"`{c}`")).alias(c) for c in text.columns]
     )
