@@ -49,6 +49,7 @@ ENDS = {
 }
 # How sure it is that an element is no content: its kind says so, a whole name does, or only a part of a name.
 CONTENT, PARTLY_NAMED, NAMED, NEVER = range(4)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 WINDOW = 3
 
 
@@ -74,6 +75,9 @@ class _Blocks(HTMLParser):
         # The innermost element around each that may be no content, itself included.
         self.doubtful = [0]
         self.blocks: list[tuple[str, int]] = []
+        # Whether each block has text outside links, or is a heading.
+        self.own_text: list[bool] = []
+        self.has_own_text = False
         self.parts: list[str] = []
         self.part_of: int | None = None
         self.open = [0]
@@ -83,7 +87,8 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         if self.part_of is not None:
             self.blocks.append((" ".join("".join(self.parts).split()), self.part_of))
-        self.parts, self.part_of = [], None
+            self.own_text.append(self.has_own_text)
+        self.parts, self.part_of, self.has_own_text = [], None, False
 
     def close_from(self, at: int) -> None:
         closed = [self.tags[element] for element in self.open[at:]]
@@ -150,11 +155,15 @@ class _Blocks(HTMLParser):
         if self.doubts[element] == NEVER:
             self.end_block()
             self.blocks.append(("", element))
+            self.own_text.append(False)
             return
         if self.part_of is not None and self.doubtful[element] != self.doubtful[self.part_of]:
             self.end_block()
         if self.part_of is None:
             self.part_of = element
+        # Bullets and bars between the links of a menu are no text.
+        if not self.has_own_text and any(map(str.isalnum, data)):
+            self.has_own_text = self.counts["a"] <= 0 or any(self.counts[tag] > 0 for tag in HEADINGS)
         self.parts.append(data)
 
 
@@ -216,8 +225,8 @@ def article_elements(tags: list[str], parents: list[int], blocks: list[tuple[str
     return inside
 
 
-def text_blocks(html: str) -> list[tuple[str, bool]]:
-    """The page's blocks in order, and whether each is the article's.
+def text_blocks(html: str) -> list[tuple[str, bool, bool]]:
+    """The page's blocks in order, whether each is the article's, and whether it has text outside links.
 
     What is no content leaves empty blocks in its place, but none inside the article.
     """
@@ -228,7 +237,7 @@ def text_blocks(html: str) -> list[tuple[str, bool]]:
     content = content_elements(parser.tags, parser.parents, parser.doubts, parser.blocks)
     blocks = [(text if content[element] else "", element) for text, element in parser.blocks]
     inside = article_elements(parser.tags, parser.parents, blocks)
-    return [(text, inside[element]) for text, element in blocks if text or not inside[element]]
+    return [(text, inside[element], own) for (text, element), own in zip(blocks, parser.own_text) if text or not inside[element]]
 
 
 def text_spans(lengths: np.ndarray, window: int = WINDOW) -> list[tuple[int, int]]:
@@ -244,11 +253,18 @@ def text_spans(lengths: np.ndarray, window: int = WINDOW) -> list[tuple[int, int
 
 
 def main_text(html: str, window: int = WINDOW) -> str:
-    """The main text of a page: the blocks of all spans of text that hold a part of the article, joined by spaces."""
+    """The main text of a page: the blocks of all spans of text that hold a part of the article, joined by spaces.
+
+    The text begins where it surges, at the first block with text outside
+    links, and dives after the last such block of the article; links between
+    them stay.
+    """
     blocks = text_blocks(html)
-    spans = text_spans(np.array([len(text) for text, _ in blocks], np.int64), window)
-    found = [blocks[start:end] for start, end in spans if any(inside for _, inside in blocks[start:end])]
-    return " ".join(text for span in found for text, _ in span if text)
+    spans = text_spans(np.array([len(text) for text, *_ in blocks], np.int64), window)
+    found = [block for start, end in spans if any(inside for _, inside, _ in blocks[start:end]) for block in blocks[start:end]]
+    surge = next((at for at, (text, _, own) in enumerate(found) if text and own), len(found))
+    dive = max((at for at, (text, inside, own) in enumerate(found) if text and inside and own), default=-1)
+    return " ".join(text for text, *_ in found[surge : dive + 1] if text)
 
 
 def extract_main_text(pages: DataFrame, window: int = WINDOW) -> DataFrame:
