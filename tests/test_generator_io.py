@@ -56,3 +56,16 @@ def test_default_year_cleans_to_expected_rows(spark):
     assert raw.count() == 35_040
     assert cleaned.count() == 35_010
     assert params.nulls["Usage_kWh"] <= 150
+
+
+def test_long_csv_is_cut_into_files_that_a_task_can_read(spark, scratch, monkeypatch):
+    from meterflow.sources import files
+
+    monkeypatch.setattr(files, "CSV_FILE_ROWS", 300)
+    rows = spark.range(0, 1_000, 1, 1).selectExpr("id", "concat('a\n', id) AS text")
+    files.write_csv(rows, f"{scratch}/long_csv")
+    found = files.read_csv_typed(spark, f"{scratch}/long_csv", rows.schema)
+    assert sorted(map(tuple, found.collect())) == [(i, f"a\n{i}") for i in range(1_000)]
+    assert len(found.inputFiles()) == 4
+    files.write_csv(rows, f"{scratch}/one_csv", single_file=True)
+    assert len(spark.read.csv(f"{scratch}/one_csv").inputFiles()) == 1
