@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from meterflow.operators import quantiles
 from meterflow.operators.cleaning import fit_cleaning
 from meterflow.operators.quantiles import COLLECTED, approx_quantiles, exact_quantile_by, exact_quantile_values, select_column_ranks
 
@@ -96,3 +97,27 @@ def test_medians_and_caps_of_filled_columns(spark, values):
     median = brute_quantile(known, 0.5) if known else None
     assert params.medians["x"] == median and params.nulls["x"] == len(values) - len(known)
     assert params.caps["x"] == (brute_quantile([median if v is None else v for v in values], 0.99) if known else None)
+
+
+def test_ranks_of_a_long_column_take_two_passes_that_send_on_few_values(spark, monkeypatch):
+    draw = np.random.default_rng(8).normal(0, 1e9, 80_000)
+    table = spark.createDataFrame([(v,) for v in draw.tolist()], "x double").repartition(4)
+    sent, summaries = [], quantiles._summaries
+
+    def counted(df, spans, most):
+        found = summaries(df, spans, most)
+        sent.append((found.count(), len(spans)))
+        return found
+
+    monkeypatch.setattr(quantiles, "_summaries", counted)
+    ranks = [0, 40_000, 79_200]
+    found = select_column_ranks(table, {"x": [(k, k) for k in ranks]}, {"x": 80_000}, 500)
+    assert [found["x", k] for k in ranks] == np.sort(draw)[ranks].tolist()
+    assert len(sent) == 2 and all(rows <= 4 * spans * 501 for rows, spans in sent)
+
+
+def test_ranks_of_infinite_missing_and_extreme_values(spark):
+    rows = [(-(2**63), float("nan")), (2**63 - 1, float("-inf")), (7, -0.0), (5, float("inf")), (None, None)]
+    found = select_column_ranks(spark.createDataFrame(rows, "a long, b double"), {c: [(k, k) for k in range(4)] for c in "ab"}, {"a": 4, "b": 4})
+    assert [found["a", k] for k in range(4)] == [-(2**63), 5, 7, 2**63 - 1]
+    assert [found["b", k] for k in range(3)] == [float("-inf"), 0.0, float("inf")] and math.isnan(found["b", 3])
