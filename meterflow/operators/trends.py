@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.schema import MEASURES
 from meterflow.session import cut_lineage
 
+# What a batch of rows tells about a pair of columns.
+MOMENTS = ["i", "j", "n", "mean_x", "mean_y", "sxx", "syy", "sxy", "min_x", "max_x", "min_y", "max_y"]
+
 
 def epoch_seconds(ts: str = "record_datetime"):
     """Seconds since 1970-01-01 of a zone-less timestamp (no session zone)."""
@@ -99,33 +104,52 @@ def daily_peak_interval(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def _moments(columns: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per batch and pair of columns: count, means and centred sums of the rows that hold both, and whether each varies."""
+    pairs = list(combinations_with_replacement(range(columns), 2))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            known = [None if c.null_count == 0 else c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns]
+            rows = []
+            for i, j in pairs:
+                both = [k for k in (known[i], known[j]) if k is not None]
+                x, y = (values[i], values[j]) if not both else (v[np.logical_and.reduce(both)] for v in (values[i], values[j]))
+                if len(x):
+                    mean_x, mean_y = x.mean(), y.mean()
+                    dx, dy = x - mean_x, y - mean_y
+                    rows.append((i, j, len(x), mean_x, mean_y, dx @ dx, dy @ dy, dx @ dy, x.min(), x.max(), y.min(), y.max()))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], MOMENTS)
+
+    return run
+
+
 def correlation_matrix(cleaned: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """Pearson correlations in long form: ``row_measure, col_measure, corr``.
 
-    One aggregate computes co-moments of every distinct pair over rows where
-    both values are present; a constant column or fewer than two rows gives
-    null.  The lower triangle mirrors the upper one, so the matrix is
-    exactly symmetric.
+    Batches of rows give the co-moments of every distinct pair over rows where
+    both values are present, which are then merged; a constant column or fewer
+    than two rows gives null.  The lower triangle mirrors the upper one, so the
+    matrix is exactly symmetric.
     """
     cols = list(columns)
-    pairs = list(combinations_with_replacement(range(len(cols)), 2))
-    aggs = []
-    for i, j in pairs:
-        a, b = cols[i], cols[j]
-        sxy = F.regr_sxy(F.col(a), F.col(b))
-        sxx = F.regr_syy(F.col(a), F.col(b))
-        syy = F.regr_sxx(F.col(a), F.col(b))
-        aggs.append(F.try_divide(sxy, F.sqrt(sxx * syy)).alias(f"c_{i}_{j}"))
-    wide = cleaned.agg(*aggs)
-    cells = []
-    for i in range(len(cols)):
-        for j in range(len(cols)):
-            lo, hi = min(i, j), max(i, j)
-            cells.append(
-                F.struct(
-                    F.lit(cols[i]).alias("row_measure"),
-                    F.lit(cols[j]).alias("col_measure"),
-                    F.col(f"c_{lo}_{hi}").alias("corr"),
-                )
-            )
-    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    moments = cleaned.select(*[F.col(c).cast("double").alias(c) for c in cols]).mapInArrow(
+        _moments(len(cols)), "i long, j long, " + ", ".join(f"{name} {'long' if name == 'n' else 'double'}" for name in MOMENTS[2:])
+    )
+    pair = Window.partitionBy("i", "j")
+    mean = lambda c: F.sum(F.col("n") * F.col(c)).over(pair) / F.sum("n").over(pair)
+    off = moments.withColumns({"off_x": F.col("mean_x") - mean("mean_x"), "off_y": F.col("mean_y") - mean("mean_y")})
+    merged = lambda within, a, b: F.sum(F.col(within) + F.col("n") * F.col(a) * F.col(b))
+    varies = (F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))
+    scale = F.sqrt(merged("sxx", "off_x", "off_x") * merged("syy", "off_y", "off_y"))
+    corr = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.try_divide(merged("sxy", "off_x", "off_y"), scale))
+    found = off.groupBy("i", "j").agg(F.when(varies, corr).alias("corr"))
+    names = F.array(*map(F.lit, cols))
+    cells = F.explode(F.sequence(F.lit(0), F.lit(len(cols) - 1)))
+    wanted = cleaned.sparkSession.range(len(cols)).select(F.col("id").alias("row"), cells.alias("col"))
+    ordered = wanted.select("row", "col", F.least("row", "col").alias("i"), F.greatest("row", "col").alias("j"))
+    return ordered.join(F.broadcast(found), ["i", "j"], "left").select(
+        F.get(names, F.col("row").cast("int")).alias("row_measure"), F.get(names, "col").alias("col_measure"), "corr"
+    )
