@@ -121,3 +121,13 @@ def test_ranks_of_infinite_missing_and_extreme_values(spark):
     found = select_column_ranks(spark.createDataFrame(rows, "a long, b double"), {c: [(k, k) for k in range(4)] for c in "ab"}, {"a": 4, "b": 4})
     assert [found["a", k] for k in range(4)] == [-(2**63), 5, 7, 2**63 - 1]
     assert [found["b", k] for k in range(3)] == [float("-inf"), 0.0, float("inf")] and math.isnan(found["b", 3])
+
+
+@pytest.mark.parametrize("limit", [4, 1_000])
+def test_ranks_where_a_few_values_fill_the_column(spark, limit):
+    """Ranks at the edges between long runs of equal values, and among the few values between two runs."""
+    values = np.sort(np.concatenate([np.repeat([1.0, 2.0, 9.0], 20_000), np.linspace(3, 8, 3_000)]))
+    table = spark.createDataFrame([(v,) for v in values.tolist()], "x double").repartition(3)
+    ranks = [0, 19_999, 20_000, 39_999, 40_000, 41_500, 42_999, 43_000, 62_999]
+    found = select_column_ranks(table, {"x": [(k, k) for k in ranks]}, {"x": len(values)}, limit)
+    assert [found["x", k] for k in ranks] == values[ranks].tolist()
