@@ -7,10 +7,13 @@ window partition holds at most one row per 15-minute interval of one meter
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.text import trimmed
+from meterflow.operators.merge import epoch_micros
 
 INTERVAL_SECONDS = 15 * 60
 
@@ -51,11 +54,11 @@ def outage_gaps(valid: DataFrame) -> DataFrame:
     )
 
 
-def single_state_intervals(cleaned: DataFrame) -> DataFrame:
+def single_state_intervals(cleaned: DataFrame, key: Sequence[str] = ("meter_id", "record_datetime")) -> DataFrame:
     """Distinct (meter, interval, load_type), dropping intervals with two types."""
     return (
         cleaned.where(F.col("load_type").isNotNull())
-        .groupBy("meter_id", "record_datetime")
+        .groupBy(*key)
         .agg(F.min("load_type").alias("load_type"), F.max("load_type").alias("_other"))
         .where(F.col("load_type") == F.col("_other"))
         .drop("_other")
@@ -65,17 +68,20 @@ def single_state_intervals(cleaned: DataFrame) -> DataFrame:
 def load_type_transitions(cleaned: DataFrame) -> DataFrame:
     """Counts of load type pairs of consecutive intervals (15 minutes apart).
 
-    An equi-join of each interval to the one 15 minutes later; no ordering
-    window is needed.
+    A meter's day is looked at in one place, together with the first 15
+    minutes of its next day, so readings are shuffled and sorted only once.
     """
-    states = single_state_intervals(cleaned)
-    nxt = states.select(
-        "meter_id",
-        (F.col("record_datetime") - F.expr("INTERVAL 15 MINUTES")).alias("record_datetime"),
-        F.col("load_type").alias("to_load_type"),
+    day = F.to_date("record_datetime")
+    before = F.to_date(F.col("record_datetime") - F.expr("INTERVAL 15 MINUTES"))
+    days = F.explode(F.when(day == before, F.array(day)).otherwise(F.array(day, before)))
+    readings = cleaned.where(F.col("load_type").isNotNull()).select("meter_id", "record_datetime", "load_type", days.alias("_day"))
+    states = single_state_intervals(readings.repartition("meter_id", "_day"), ["meter_id", "_day", "record_datetime"])
+    later = INTERVAL_SECONDS * 1_000_000
+    next_interval = Window.partitionBy("meter_id", "_day").orderBy(epoch_micros("record_datetime")).rangeBetween(later, later)
+    pairs = states.withColumn("to_load_type", F.max("load_type").over(next_interval)).where(
+        F.col("to_load_type").isNotNull() & F.col("meter_id").isNotNull() & (day == F.col("_day"))
     )
-    pairs = states.withColumnRenamed("load_type", "from_load_type").join(nxt, ["meter_id", "record_datetime"])
-    return pairs.groupBy("from_load_type", "to_load_type").agg(F.count("*").alias("transitions"))
+    return pairs.groupBy(F.col("load_type").alias("from_load_type"), "to_load_type").agg(F.count("*").alias("transitions"))
 
 
 def load_state_hours(cleaned: DataFrame) -> DataFrame:

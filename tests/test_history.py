@@ -172,3 +172,16 @@ def test_merge_stream_stopped_while_writing(spark, sf_small, monkeypatch):
     monkeypatch.setattr(jobs, "write_batch", write)
     got = streaming.stream_merge_resends(spark, sf_small, landing)
     assert normalize_rows(got.collect()) == normalize_rows(merge.merge_resent_readings(spark, sf_small).collect())
+
+
+def test_load_type_transitions_cross_midnight_and_need_no_join(spark):
+    night = lambda minutes, seconds=0: datetime(2024, 1, 1, 23, 30) + timedelta(minutes=minutes, seconds=seconds)
+    states = [
+        (1, night(0), "A"), (1, night(15), "B"), (1, night(20), "C"), (1, night(30), "A"), (1, night(30), "A"), (1, night(35), "A"),
+        (1, night(45), "B"), (1, night(60), "B"), (1, night(60), "C"), (1, night(75), "A"), (1, night(90, 1), "A"), (1, night(105), None),
+        (2, night(90), "B"), (None, night(0), "A"), (None, night(15), "A"), (3, None, "A"), (3, None, "A"),
+    ]
+    readings = spark.createDataFrame(states, "meter_id long, record_datetime timestamp_ntz, load_type string")
+    found = meters.load_type_transitions(readings)
+    assert sorted(map(tuple, found.collect())) == [("A", "B", 2), ("B", "A", 1), ("C", "A", 1)]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
