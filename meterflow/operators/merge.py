@@ -8,6 +8,8 @@ copies of one interval only, so no group is ever large.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def resend_versions(resends: DataFrame) -> DataFrame:
     return _versions(resends, "resend", "sent_at")
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """One row per meter interval: a resend beats a reading, later beats earlier,
     then the greatest usage (nulls last), then the greatest remaining values."""
     order = F.struct(
@@ -60,15 +62,24 @@ def latest_versions(versions: DataFrame) -> DataFrame:
         *[F.col(c).alias(c) for c in ["usage_kwh", "load_type", *MEASURES[1:]]],
         F.col("source"),
     )
-    best = versions.where(F.col("record_datetime").isNotNull()).groupBy(*KEY).agg(F.max(order).alias("w"))
+    best = versions.where(F.col("record_datetime").isNotNull()).groupBy(*key).agg(F.max(order).alias("w"))
     return best.select(
-        *KEY,
+        *key,
         *[F.col(f"w.{c}").alias(c) for c in MERGED_VALUES],
         F.col("w.source").alias("source"),
         F.col("w._v").alias("version_at"),
     )
 
 
+def latest_versions_by_day(versions: DataFrame) -> DataFrame:
+    """``latest_versions`` with each interval's ``day``, laid out by day and meter as folders of days need them.
+
+    The versions are moved there before one of each interval is chosen, so rows are shuffled only once.
+    """
+    timed = versions.where(F.col("record_datetime").isNotNull()).withColumn("day", F.to_date("record_datetime"))
+    return latest_versions(timed.repartitionByRange("day", "meter_id"), [*KEY, "day"])
+
+
 def with_exports(merged: DataFrame, exports: DataFrame) -> DataFrame:
     """Add the intervals that only landed export rows hold; the last file and line wins.
 

@@ -58,3 +58,16 @@ def test_latest_version_rules(spark):
     assert got[2].usage_kwh == 3.0
     again = merge_ops.latest_versions(_versions(spark, rows).unionByName(merge_ops.latest_versions(_versions(spark, rows))))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got.values()))
+
+
+def test_latest_versions_by_day_move_once_and_are_the_same(spark):
+    day = lambda i: datetime(2023, 1, 1 + i % 4, i % 24)
+    rows = [
+        (i % 7, None if i % 50 == 0 else day(i), "A", float(i), 0.0, 0.0, 0.0, 0.0, 0.0, "resend" if i % 9 == 0 else "reading", day(i // 5))
+        for i in range(900)
+    ]
+    versions = _versions(spark, rows)
+    by_day = merge_ops.latest_versions_by_day(versions)
+    assert by_day._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    wanted = merge_ops.latest_versions(versions).selectExpr("*", "to_date(record_datetime) AS day")
+    assert sorted(map(tuple, by_day.select(*wanted.columns).collect())) == sorted(map(tuple, wanted.collect()))
