@@ -25,6 +25,8 @@ WORDS = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else BREAK[0] if b in SE
 # Words that a task holds while it numbers them; and counts that it sends on at a time.
 BLOCK_WORDS = 1_000_000
 COUNTS_AT_ONCE = 50_000
+# Counts of spelled phrases that a task holds while it adds up those of its blocks.
+COUNTS_HELD = 400_000
 # Ids to a tile's side, at least; a tile is counted in an array with a cell for each pair.
 TILE = 1_024
 TILES = 256
@@ -196,6 +198,32 @@ class Phrases:
         return Phrases(self.at[next_to], rank[where], counts[order], codes, texts, last_words)
 
 
+def added_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up ``count`` over rows that are equal in all other columns.
+
+    What is held goes on once its different rows fill half of ``COUNTS_HELD``, so a row may come again.
+    """
+
+    def total(waiting: list[pa.RecordBatch | pa.Table]) -> pa.Table:
+        rows = pa.concat_tables([pa.Table.from_batches([part]) if isinstance(part, pa.RecordBatch) else part for part in waiting])
+        others = [name for name in rows.column_names if name != "count"]
+        sums = rows.group_by(others, use_threads=False).aggregate([("count", "sum")])
+        return sums.select([*others, "count_sum"]).rename_columns([*others, "count"])
+
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.num_rows
+        if size >= COUNTS_HELD:
+            waiting = [total(waiting)]
+            size = waiting[0].num_rows
+            if size >= COUNTS_HELD // 2:
+                yield from waiting[0].to_batches(COUNTS_AT_ONCE)
+                waiting, size = [], 0
+    if waiting:
+        yield from total(waiting).to_batches(COUNTS_AT_ONCE)
+
+
 def _phrases(blocks: DataFrame, find: Callable[[Phrases], Iterator[tuple[int, Phrases]]], schema: str, spelled: bool) -> DataFrame:
     """A row for each phrase that ``find`` makes of a block's words, with the columns of ``schema``."""
     names = [field.split()[0] for field in schema.split(", ")]
@@ -217,7 +245,9 @@ def _phrases(blocks: DataFrame, find: Callable[[Phrases], Iterator[tuple[int, Ph
                     for start in range(0, size, COUNTS_AT_ONCE):
                         yield counted.slice(start, COUNTS_AT_ONCE)
 
-    return blocks.select("lang", "words", "ids").mapInArrow(run, schema)
+    # Frequent phrases come in most blocks; other codes seldom come twice, so there it wouldn't pay.
+    whole = (lambda batches: added_up(run(batches))) if spelled else run
+    return blocks.select("lang", "words", "ids").mapInArrow(whole, schema)
 
 
 def phrase_codes(blocks: DataFrame, filters: list[Broadcast]) -> DataFrame:
@@ -239,7 +269,7 @@ def phrase_codes(blocks: DataFrame, filters: list[Broadcast]) -> DataFrame:
 
 
 def filtered_phrases(blocks: DataFrame, filters: list[Broadcast]) -> DataFrame:
-    """(lang, phrase, n_words, count) per block, for the phrases of every length that the filters hold."""
+    """(lang, phrase, n_words, count) per task, for the phrases of every length that the filters hold."""
 
     def find(found: Phrases) -> Iterator[tuple[int, Phrases]]:
         held = filters[0].value.holds(found.codes)

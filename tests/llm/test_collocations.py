@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meterflow.llm import collocations as c
@@ -75,3 +76,23 @@ def test_filter_lacks_no_phrase_and_stays_bounded(spark, monkeypatch):
     found = c.Filter.of(spark.createDataFrame([(int(code),) for code in codes], "code long"))
     assert len(found.bits) * 8 == 1 << 16 and found.holds(codes.view(np.uint64)).all()
     assert found.holds(np.arange(50_000, dtype=np.uint64)).mean() < 0.1
+
+
+def test_a_task_adds_up_the_counts_of_its_blocks(spark):
+    docs = spark.createDataFrame([(i, text, lang, "x", 1, 2) for i, (text, lang) in enumerate(texts())], DOCS).coalesce(1)
+    everything = spark.sparkContext.broadcast(c.Filter(np.full(c.BITMAP_BITS // 8, 255, np.uint8)))
+    table = lambda block_words: sorted(map(tuple, c.filtered_phrases(c.text_blocks(docs, block_words), [everything] * 3).collect()))
+    assert table(50) == table(c.BLOCK_WORDS)
+
+
+def test_counts_held_stay_bounded(monkeypatch):
+    monkeypatch.setattr(c, "COUNTS_HELD", 40)
+    parts = [pa.record_batch({"phrase": [f"p{i * j % 90}" for j in range(15)], "count": [1] * 15}) for i in range(30)]
+    found, wanted = Counter(), Counter()
+    for part in c.added_up(iter(parts)):
+        assert part.num_rows <= 55
+        for phrase, count in zip(*(column.to_pylist() for column in part.columns)):
+            found[phrase] += count
+    for part in parts:
+        wanted.update(part["phrase"].to_pylist())
+    assert found == wanted and list(c.added_up(iter([]))) == []
